@@ -1,0 +1,21 @@
+"""Spark settings the jobs are written for."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# Settings every job expects: adaptive execution (runtime broadcast
+# conversion, partition coalescing and skew-join splitting) and UTC
+# timestamps.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_recommended(spark: SparkSession) -> SparkSession:
+    for k, v in RECOMMENDED_CONF.items():
+        spark.conf.set(k, v)
+    return spark
