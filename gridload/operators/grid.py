@@ -5,12 +5,11 @@ layouts, cut each sheet's data region relative to its own extent, gather the
 key fields and values of every data row, decide which rows are read, and read
 the header of every value column.
 
-Scale notes. The region is computed from columns every cell row carries
-(`sheet`, `max_row`, `max_col`), so it is a narrow filter that Catalyst pushes
-to the Parquet scan; no join with the sheet manifest is needed. Sheet rows are
-built with one shuffle keyed by (file, modified, sheet, row): a whole sheet
-never lands in one task, only one row, whose width Excel caps at 16,384
-columns.
+Scale notes. The sheet-name filter is pushed to the Parquet scan. Regions are
+relative to each sheet's manifest extent, joined on the sheet key with one row
+per sheet on the small side. Sheet rows are built with one shuffle keyed by
+(file, modified, sheet, row): a whole sheet never lands in one task, only one
+row, whose width Excel caps at 16,384 columns.
 """
 
 from __future__ import annotations
@@ -46,13 +45,9 @@ def layout_of(sheet: Column, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> C
 def route_target_sheets(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
     """One row per decoded sheet whose name is a target name, with its layout
     and extent. Other sheets are ignored; an upload may have none."""
-    names = [lay.sheet for lay in layouts]
-    return (cells
-            .where((F.col("kind") == "sheet") & F.col("sheet").isin(names))
-            .select("file", "modified", "sheet",
-                    layout_of(F.col("sheet"), layouts).alias("layout"),
-                    "max_row", "max_col")
-            .distinct())
+    return (sheet_extents(cells, layouts)
+            .select("file", "modified", "sheet", layout_of(F.col("sheet"), layouts).alias("layout"),
+                    "max_row", "max_col"))
 
 
 def _region_expr(lay: Layout) -> Column:
@@ -73,14 +68,28 @@ def _field_expr(lay: Layout) -> Column:
     return _case([(F.col("col") == F.lit(c), F.lit(f)) for f, c in lay.key_cols.items()])
 
 
+def sheet_extents(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+    """One row per routed sheet with its extent from the sheet manifest row."""
+    names = [lay.sheet for lay in layouts]
+    return (cells.where((F.col("kind") == "sheet") & F.col("sheet").isin(names))
+            .groupBy(*SHEET)
+            .agg(F.max("max_row").alias("max_row"), F.max("max_col").alias("max_col")))
+
+
 def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
-    """Cells of target sheets that fall in a key, data or header region, tagged
-    with their layout, region and (for key cells) field name. Not de-duplicated."""
+    """Cells of routed sheets that fall in a key, data or header region, tagged
+    with their layout, region and (for key cells) field name. Not de-duplicated.
+
+    Regions are relative to the extent on the sheet's manifest row. The join
+    with the extents has one row per sheet on its right side: adaptive
+    execution broadcasts it when small and splits a skewed sheet otherwise."""
     names = [lay.sheet for lay in layouts]
     sheet = F.col("sheet")
     tagged = (cells
               .where(sheet.isin(names) & ~F.col("kind").isin(list(MANIFEST_KINDS))
                      & (F.col("row") >= 1) & (F.col("col") >= 1))
+              .drop("max_row", "max_col")
+              .join(sheet_extents(cells, layouts), SHEET, "inner")
               .withColumn("layout", layout_of(sheet, layouts))
               .withColumn("region", _case([(sheet == lay.sheet, _region_expr(lay)) for lay in layouts]))
               .where(F.col("region").isNotNull())
@@ -104,20 +113,22 @@ def sheet_rows(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS)
     fields (marker, code, name, county, drug, pack_size), marker_kind, and
     `vals`, a map from value column to (kind, text).
 
-    Repeated cells collapse: each position keeps one (kind, text). Both
-    aggregations run on the same hash partitioning by row, so the cells are
-    shuffled once.
+    Repeated cells collapse: each position keeps one (kind, text), preferring
+    a copy with text. Both aggregations run on the same hash partitioning by
+    row, so the cells are shuffled once.
     """
     reg = region_cells(cells, layouts).where(F.col("region").isin("key", "data"))
     per_cell = (reg
                 .repartition(*ROW)
                 .groupBy(*ROW, "col")
-                .agg(F.min(F.struct("kind", "text")).alias("v"),
+                .agg(F.min(F.struct(F.col("text").isNull().alias("blank"), "text", "kind")).alias("m"),
                      F.first("field").alias("field"),
                      F.first("region").alias("region"),
                      F.first("layout").alias("layout"),
                      F.max("max_row").alias("max_row"),
-                     F.max("max_col").alias("max_col")))
+                     F.max("max_col").alias("max_col"))
+                .withColumn("v", F.struct(F.col("m.kind").alias("kind"), F.col("m.text").alias("text")))
+                .drop("m"))
     fields = [F.max(F.when(F.col("field") == f, F.col("v.text"))).alias(f) for f in KEY_FIELDS]
     return (per_cell
             .groupBy(*ROW)
