@@ -50,22 +50,20 @@ def route_target_sheets(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_
                     "max_row", "max_col"))
 
 
-def _region_expr(lay: Layout) -> Column:
-    row, col = F.col("row"), F.col("col")
-    data_row = row.between(F.lit(lay.first_row), F.col("max_row") - 1)
-    if lay.first_col is None:
-        value_col = F.lit(False)
-    else:
-        value_col = col.between(F.lit(lay.first_col), F.col("max_col") - lay.skip_last_cols)
-    key_col = col.isin(list(lay.key_col_set)) if lay.key_cols else F.lit(False)
-    header_row = row.isin(list(lay.header_rows)) if lay.header_rows else F.lit(False)
-    return (F.when(data_row & key_col, F.lit("key"))
-            .when(data_row & value_col, F.lit("data"))
-            .when(header_row & value_col, F.lit("header")))
-
-
-def _field_expr(lay: Layout) -> Column:
-    return _case([(F.col("col") == F.lit(c), F.lit(f)) for f, c in lay.key_cols.items()])
+def layout_table(spark, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+    """The layouts as a small literal table (one row per target sheet name),
+    so that region tests are one compact expression over joined columns."""
+    def entry(lay: Layout) -> Column:
+        keys = F.create_map(*[x for c, f in sorted((c, f) for f, c in lay.key_cols.items())
+                              for x in (F.lit(c), F.lit(f))])
+        return F.struct(
+            F.lit(lay.sheet).alias("sheet"), F.lit(lay.name).alias("layout"),
+            F.lit(lay.first_row).alias("first_row"),
+            F.lit(lay.first_col).cast("int").alias("first_col"),
+            F.lit(lay.skip_last_cols).alias("skip_last_cols"),
+            keys.cast("map<int,string>").alias("key_cols"),
+            F.array(*[F.lit(r) for r in lay.header_rows]).cast("array<int>").alias("header_rows"))
+    return spark.range(1).select(F.inline(F.array(*[entry(lay) for lay in layouts])))
 
 
 def sheet_extents(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
@@ -76,26 +74,46 @@ def sheet_extents(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUT
             .agg(F.max("max_row").alias("max_row"), F.max("max_col").alias("max_col")))
 
 
+def routed_sheets(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+    """Sheet extents with their layout's parameters (the layout table has one
+    row per layout, so it is broadcast)."""
+    params = layout_table(cells.sparkSession, layouts)
+    return sheet_extents(cells, layouts).join(F.broadcast(params), "sheet", "inner")
+
+
+def _small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Broadcast hint after a row count proves the side small; otherwise the
+    join is shuffled (and adaptive execution splits skewed keys)."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
     """Cells of routed sheets that fall in a key, data or header region, tagged
     with their layout, region and (for key cells) field name. Not de-duplicated.
 
-    Regions are relative to the extent on the sheet's manifest row. The join
-    with the extents has one row per sheet on its right side: adaptive
-    execution broadcasts it when small and splits a skewed sheet otherwise."""
+    Regions are relative to the extent on the sheet's manifest row. The
+    routed sheets (one row per sheet) are broadcast after a count proves them
+    small; beyond that the join is shuffled and adaptive execution splits a
+    skewed sheet."""
     names = [lay.sheet for lay in layouts]
-    sheet = F.col("sheet")
-    tagged = (cells
-              .where(sheet.isin(names) & ~F.col("kind").isin(list(MANIFEST_KINDS))
-                     & (F.col("row") >= 1) & (F.col("col") >= 1))
-              .drop("max_row", "max_col")
-              .join(sheet_extents(cells, layouts), SHEET, "inner")
-              .withColumn("layout", layout_of(sheet, layouts))
-              .withColumn("region", _case([(sheet == lay.sheet, _region_expr(lay)) for lay in layouts]))
-              .where(F.col("region").isNotNull())
-              .withColumn("field", F.when(F.col("region") == "key",
-                                          _case([(sheet == lay.sheet, _field_expr(lay)) for lay in layouts]))))
-    return tagged
+    row, col = F.col("row"), F.col("col")
+    data_row = (row >= F.col("first_row")) & (row <= F.col("max_row") - 1)
+    value_col = (F.col("first_col").isNotNull() & (col >= F.col("first_col"))
+                 & (col <= F.col("max_col") - F.col("skip_last_cols")))
+    key_col = F.map_contains_key(F.col("key_cols"), col)
+    header_row = F.array_contains(F.col("header_rows"), row)
+    region = (F.when(data_row & key_col, F.lit("key"))
+              .when(data_row & value_col, F.lit("data"))
+              .when(header_row & value_col, F.lit("header")))
+    return (cells
+            .where(F.col("sheet").isin(names) & ~F.col("kind").isin(list(MANIFEST_KINDS))
+                   & (row >= 1) & (col >= 1))
+            .drop("max_row", "max_col")
+            .join(_small_side(routed_sheets(cells, layouts)), SHEET, "inner")
+            .withColumn("region", region)
+            .where(F.col("region").isNotNull())
+            .withColumn("field", F.when(F.col("region") == "key", F.try_element_at(F.col("key_cols"), col)))
+            .drop("first_row", "first_col", "skip_last_cols", "key_cols"))
 
 
 def data_region(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
@@ -107,39 +125,38 @@ def data_region(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS)
 
 
 def sheet_rows(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
-    """One row per data row of a routed sheet that has a key or value cell.
+    """Sheet rows of a cell table (see `rows_of_region`)."""
+    return rows_of_region(region_cells(cells, layouts))
 
-    Columns: file, modified, sheet, row, layout, max_row, max_col, the raw key
-    fields (marker, code, name, county, drug, pack_size), marker_kind, and
-    `vals`, a map from value column to (kind, text).
 
-    Repeated cells collapse: each position keeps one (kind, text), preferring
-    a copy with text. Both aggregations run on the same hash partitioning by
-    row, so the cells are shuffled once.
+def rows_of_region(region: DataFrame) -> DataFrame:
+    """One row per data row of a routed sheet that has a key cell.
+
+    Columns: file, modified, sheet, row, layout, max_row, max_col, the raw key
+    fields (marker, code, name, county, drug, pack_size), marker_kind and
+    has_key. Only key cells (at most three per row) are grouped here; value
+    cells stay in the long table (`cell_values`) and are joined to records
+    by position, so no row is ever collected into one value.
     """
-    reg = region_cells(cells, layouts).where(F.col("region").isin("key", "data"))
-    per_cell = (reg
-                .repartition(*ROW)
-                .groupBy(*ROW, "col")
-                .agg(F.min(F.struct(F.col("text").isNull().alias("blank"), "text", "kind")).alias("m"),
-                     F.first("field").alias("field"),
-                     F.first("region").alias("region"),
-                     F.first("layout").alias("layout"),
-                     F.max("max_row").alias("max_row"),
-                     F.max("max_col").alias("max_col"))
-                .withColumn("v", F.struct(F.col("m.kind").alias("kind"), F.col("m.text").alias("text")))
-                .drop("m"))
-    fields = [F.max(F.when(F.col("field") == f, F.col("v.text"))).alias(f) for f in KEY_FIELDS]
-    return (per_cell
-            .groupBy(*ROW)
+    keys = (region.where(F.col("region") == "key")
+            .select(*ROW, "col", "field", "kind", "text", "layout", "max_row", "max_col")
+            .distinct())
+    fields = [F.max(F.when(F.col("field") == f, F.col("text"))).alias(f) for f in KEY_FIELDS]
+    return (keys.groupBy(*ROW)
             .agg(F.first("layout").alias("layout"),
                  F.max("max_row").alias("max_row"),
                  F.max("max_col").alias("max_col"),
                  *fields,
-                 F.max(F.when(F.col("field") == "marker", F.col("v.kind"))).alias("marker_kind"),
-                 F.max(F.when(F.col("field").isNotNull(), F.lit(True))).alias("has_key"),
-                 F.map_from_entries(F.collect_list(
-                     F.when(F.col("region") == "data", F.struct("col", "v")))).alias("vals")))
+                 F.max(F.when(F.col("field") == "marker", F.col("kind"))).alias("marker_kind"))
+            .withColumn("has_key", F.lit(True)))
+
+
+def cell_values(region: DataFrame) -> DataFrame:
+    """Value cells of data rows, one row per position: rows equal in their
+    position are copies, so a hash distinct collapses them."""
+    return (region.where(F.col("region") == "data")
+            .select(*ROW, "col", F.col("kind").alias("value_kind"), F.col("text").alias("value_text"))
+            .distinct())
 
 
 def project_record_fields(rows: DataFrame) -> DataFrame:
@@ -186,15 +203,14 @@ def header_axis(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS)
     `None`. National: the month header title-cased and trimmed; dropped when
     blank or `None`. Headers are never filled forward.
     """
-    hdr = region_cells(cells, layouts).where(F.col("region") == "header")
-    pairs = []
-    for lay in layouts:
-        if not lay.header_rows:
-            continue
-        pairs.append(lay)
-    first = _case([(F.col("sheet") == lay.sheet, F.lit(lay.header_rows[0])) for lay in pairs])
-    second = _case([(F.col("sheet") == lay.sheet, F.lit(lay.header_rows[1]))
-                    for lay in pairs if len(lay.header_rows) > 1])
+    return axis_of_region(region_cells(cells, layouts))
+
+
+def axis_of_region(region: DataFrame) -> DataFrame:
+    """Header axis from already tagged region cells (see `header_axis`)."""
+    hdr = region.where(F.col("region") == "header")
+    first = F.try_element_at(F.col("header_rows"), F.lit(1))
+    second = F.try_element_at(F.col("header_rows"), F.lit(2))
     grouped = (hdr
                .withColumn("h", F.when(F.col("row") == first, 1).when(F.col("row") == second, 2))
                .groupBy(*SHEET, "col")

@@ -61,6 +61,11 @@ def key_counts(dim: DataFrame, keys: dict[str, Column], id_col: str = "id") -> D
 def lookup(records: DataFrame, counts: DataFrame, on: dict[str, Column], out: str) -> DataFrame:
     """Left-join records to a `key_counts` table.
 
+    The dimension side has one row per key. Spark broadcasts it when its size
+    (estimated from the files, then measured at run time by adaptive
+    execution) is under the broadcast threshold, and shuffles both sides
+    otherwise; adaptive execution also splits a hot key on the record side.
+
     `on` maps each key column of `counts` to the record-side expression. Adds
     `<out>_matches` (0 when unmatched or the record's key is NULL) and `<out>`,
     the id when exactly one row matches, else NULL.
@@ -71,7 +76,7 @@ def lookup(records: DataFrame, counts: DataFrame, on: dict[str, Column], out: st
     for k, expr in on.items():
         c = expr == F.col(f"__k_{out}_{k}")
         cond = c if cond is None else cond & c
-    joined = records.join(broadcast_if_small(side), cond, "left")
+    joined = records.join(side, cond, "left")
     n = F.coalesce(F.col(f"__n_{out}"), F.lit(0))
     return (joined
             .withColumn(f"{out}_matches", n)

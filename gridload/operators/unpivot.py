@@ -4,12 +4,13 @@ The column labels of these sheets are data and differ per upload, so Spark's
 `unpivot` does not apply. Instead every kept row is paired with its sheet's
 kept header columns: the header axis is collected into one array per sheet
 (at most 16,384 entries, Excel's column limit) and joined to the rows on the
-sheet key, then exploded. Values come from the row's own value map, so blank
-cells still give a record and no per-cell join is needed.
+sheet key, then exploded. Each record is then left-joined to the value cell
+at its position, so blank cells still give a record.
 
-The join has one header row per sheet key; Spark's adaptive execution turns it
-into a broadcast when the header arrays are small and otherwise splits a
-skewed sheet (one huge consolidated upload) across tasks.
+The join has one header row per sheet key. The header arrays are broadcast
+after a count shows they are few; beyond that the join is shuffled and
+adaptive execution splits a skewed sheet (one huge consolidated upload)
+across tasks.
 """
 
 from __future__ import annotations
@@ -19,8 +20,14 @@ from pyspark.sql import functions as F
 
 from gridload.functions.text import clean_text
 from gridload.operators.grid import SHEET
+from gridload.operators.resolve import broadcast_if_small
 
 BLOCK_MEASURES = ("issue", "soh", "supplier", "received")
+POSITION = ["file", "modified", "sheet", "row", "col"]
+
+# Header arrays are broadcast for up to this many sheets (each array holds at
+# most one entry per column); beyond it the join is shuffled on the sheet key.
+HEADER_SHEETS_BROADCAST_MAX = 200_000
 
 
 def _header_arrays(axis: DataFrame, layouts: list[str]) -> DataFrame:
@@ -31,61 +38,74 @@ def _header_arrays(axis: DataFrame, layouts: list[str]) -> DataFrame:
 
 def _pair(rows: DataFrame, axis: DataFrame, layouts: list[str]) -> DataFrame:
     kept = rows.where(F.col("layout").isin(layouts))
-    return (kept.join(_header_arrays(axis, layouts), SHEET, "inner")
+    arrays = broadcast_if_small(_header_arrays(axis, layouts), HEADER_SHEETS_BROADCAST_MAX)
+    return (kept.join(arrays, SHEET, "inner")
             .select("*", F.explode("hdr").alias("h"))
-            .drop("hdr"))
+            .drop("hdr")
+            .withColumn("col", F.col("h.col")))
 
 
-def _value(col):
-    return F.try_element_at(F.col("vals"), col)
+def _with_values(records: DataFrame, values: DataFrame) -> DataFrame:
+    """Left-join each record to the value cell at its position; a blank cell
+    leaves value_kind and value_text NULL. Positions are unique, so the join
+    neither multiplies records nor concentrates a hot key."""
+    return records.join(values, POSITION, "left")
 
 
-def unpivot_patient_matrix(rows: DataFrame, axis: DataFrame) -> DataFrame:
+def unpivot_patient_matrix(rows: DataFrame, axis: DataFrame, values: DataFrame,
+                           extra: list[str] = ()) -> DataFrame:
     """One record per kept patients row x kept regimen column, blanks included.
 
     Columns: file, modified, sheet, row, col, facility_code, regimen_code,
-    value_kind, value_text."""
-    p = _pair(rows, axis, ["patients"])
-    v = _value(F.col("h.col"))
-    return p.select("file", "modified", "sheet", "row", F.col("h.col").alias("col"),
+    value_kind, value_text (and any `extra` row columns)."""
+    p = _with_values(_pair(rows, axis, ["patients"]), values)
+    return p.select("file", "modified", "sheet", "row", "col",
                     clean_text("code", "code").alias("facility_code"),
                     F.col("h.label").alias("regimen_code"),
-                    v.getField("kind").alias("value_kind"),
-                    v.getField("text").alias("value_text"))
+                    "value_kind", "value_text", *extra)
 
 
-def unpivot_drug_matrix(rows: DataFrame, axis: DataFrame) -> DataFrame:
+def unpivot_drug_matrix(rows: DataFrame, axis: DataFrame, values: DataFrame,
+                        extra: list[str] = ()) -> DataFrame:
     """One record per kept consumption or stock row x kept drug column; the
     drug and pack-size headers form the composite label.
 
     Columns: file, modified, sheet, layout, row, col, facility_code, drug,
-    pack_size, value_kind, value_text."""
-    p = _pair(rows, axis, ["consumption", "stock"])
-    v = _value(F.col("h.col"))
-    return p.select("file", "modified", "sheet", "layout", "row", F.col("h.col").alias("col"),
+    pack_size, value_kind, value_text (and any `extra` row columns)."""
+    p = _with_values(_pair(rows, axis, ["consumption", "stock"]), values)
+    return p.select("file", "modified", "sheet", "layout", "row", "col",
                     clean_text("code", "code").alias("facility_code"),
                     F.col("h.label").alias("drug"),
                     F.col("h.pack_size").alias("pack_size"),
-                    v.getField("kind").alias("value_kind"),
-                    v.getField("text").alias("value_text"))
+                    "value_kind", "value_text", *extra)
 
 
-def unpivot_stock_blocks(rows: DataFrame, axis: DataFrame, offsets=(0, 1, 2, 3)) -> DataFrame:
+def unpivot_stock_blocks(rows: DataFrame, axis: DataFrame, values: DataFrame,
+                         offsets=(0, 1, 2, 3), extra: list[str] = ()) -> DataFrame:
     """One record per kept Stock Status row x month block.
 
     Each kept month header at column a anchors a block whose measures sit at
-    a + offset (issues, stock on hand, supplier, received). A block that runs
-    past the sheet's last column is flagged `short`.
+    a + offset (issues, stock on hand, supplier, received). Each block is
+    spread to its measure positions, joined to the value cells there and
+    folded back to one record. A block that runs past the sheet's last column
+    is flagged `short`. Columns named in `extra` are carried through.
 
     Columns: file, modified, sheet, row, col, month, drug, pack_size,
     issue_text, soh_text, supplier_text, received_text, short."""
-    p = _pair(rows, axis, ["national"])
-    a = F.col("h.col")
-    measures = [_value(a + off).getField("text").alias(f"{name}_text")
-                for name, off in zip(BLOCK_MEASURES, offsets)]
-    return p.select("file", "modified", "sheet", "row", a.alias("col"),
-                    F.col("h.label").alias("month"),
-                    clean_text("drug", "label").alias("drug"),
-                    clean_text("pack_size", "label").alias("pack_size"),
-                    *measures,
-                    ((a + max(offsets)) > F.col("max_col")).alias("short"))
+    blocks = (_pair(rows, axis, ["national"])
+              .select("file", "modified", "sheet", "row", "col",
+                      F.col("h.label").alias("month"),
+                      clean_text("drug", "label").alias("drug"),
+                      clean_text("pack_size", "label").alias("pack_size"),
+                      ((F.col("col") + max(offsets)) > F.col("max_col")).alias("short"), *extra))
+    spots = (blocks.select("file", "modified", "sheet", "row", F.col("col").alias("anchor"),
+                           F.posexplode(F.array(*[F.col("col") + off for off in offsets]))
+                           .alias("measure", "col"))
+             .join(values.select(*POSITION, "value_text"), POSITION, "inner"))
+    texts = (spots.groupBy("file", "modified", "sheet", "row", "anchor")
+             .agg(*[F.max(F.when(F.col("measure") == i, F.col("value_text"))).alias(f"{name}_text")
+                    for i, name in enumerate(BLOCK_MEASURES)])
+             .withColumnRenamed("anchor", "col"))
+    out = blocks.join(texts, ["file", "modified", "sheet", "row", "col"], "left")
+    return out.select("file", "modified", "sheet", "row", "col", "month", "drug", "pack_size",
+                      *[f"{name}_text" for name in BLOCK_MEASURES], "short", *extra)

@@ -2,8 +2,8 @@
 with rejects, sheet status and a ledger row per upload.
 
 `Batch` computes each part lazily and materializes the shared intermediates
-once (reliable checkpoints in the cluster's shared checkpoint folder), so the
-cell table is shuffled once however many targets read it. `Batch.run` writes
+once (persisted to executor memory and disk), so the cell table is scanned
+and shuffled once however many targets read it. `Batch.run` writes
 the parts to a `Store` in a fixed order, facilities first and the ledger last,
 then commits the batch. A run that stops part way is finished by running the
 same batch id again: every table's batch output is replaced, never appended
@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,11 +52,25 @@ class Batch:
         self.layouts = layouts
         self.materialize = materialize
         self._cells = cells
+        self._persisted: list[DataFrame] = []
 
     # -- helpers
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Cut lineage of a shared intermediate (written once, read many times)."""
-        return df.checkpoint(eager=True) if self.materialize else df
+        """Materialize an intermediate that several outputs read. Persisted
+        blocks lost with an executor are recomputed from lineage; lineage is
+        cut for good where the batch writes its tables to the store."""
+        if not self.materialize:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop every intermediate this batch persisted (call once its tables
+        are written and only store reads are still in use)."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     def existing(self, table: str) -> DataFrame:
         schema = schemas.TABLES[table]
@@ -73,12 +88,7 @@ class Batch:
 
     @cached_property
     def prep(self) -> loads.Prepared:
-        p = loads.prepare(self.cells, self.layouts)
-        p.marked = self._keep(p.marked)
-        p.axis = self._keep(p.axis)
-        p.uploads = self._keep(p.uploads)
-        p.routed = self._keep(p.routed)
-        return p
+        return loads.prepare(self.cells, self.layouts, keep=self._keep)
 
     @cached_property
     def drug_list(self) -> DataFrame:
@@ -188,6 +198,7 @@ class Batch:
             elif name == "ledger":
                 st.write(self.ledger, "ledger", bid, ("disposition",))
         st.commit(bid)
+        self.release()
 
     def resume(self) -> bool:
         """Finish this batch if an earlier attempt did not commit it; every

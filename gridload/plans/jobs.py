@@ -69,17 +69,17 @@ def _prep(spark: SparkSession, tables_dir: str) -> loads.Prepared:
 
 def unpivot_patient_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prep(spark, tables_dir)
-    return unpivot.unpivot_patient_matrix(p.marked, p.axis).drop("sheet")
+    return unpivot.unpivot_patient_matrix(p.marked, p.axis, p.values).drop("sheet")
 
 
 def unpivot_drug_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prep(spark, tables_dir)
-    return unpivot.unpivot_drug_matrix(p.marked, p.axis)
+    return unpivot.unpivot_drug_matrix(p.marked, p.axis, p.values)
 
 
 def unpivot_stock_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prep(spark, tables_dir)
-    return unpivot.unpivot_stock_blocks(p.marked, p.axis).drop("sheet")
+    return unpivot.unpivot_stock_blocks(p.marked, p.axis, p.values).drop("sheet")
 
 
 def clean_text_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,10 +90,10 @@ def clean_text_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prep(spark, tables_dir)
-    texts = (unpivot.unpivot_patient_matrix(p.marked, p.axis).select(F.col("value_text").alias("text"))
-             .unionByName(unpivot.unpivot_drug_matrix(p.marked, p.axis)
+    texts = (unpivot.unpivot_patient_matrix(p.marked, p.axis, p.values).select(F.col("value_text").alias("text"))
+             .unionByName(unpivot.unpivot_drug_matrix(p.marked, p.axis, p.values)
                           .select(F.col("value_text").alias("text"))))
-    blocks = unpivot.unpivot_stock_blocks(p.marked, p.axis)
+    blocks = unpivot.unpivot_stock_blocks(p.marked, p.axis, p.values)
     for m in unpivot.BLOCK_MEASURES:
         texts = texts.unionByName(blocks.select(F.col(f"{m}_text").alias("text")))
     conv = coerce_measure(F.col("text"))
@@ -202,7 +202,8 @@ def resolve_facility_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _drug_pairs(b: Batch) -> DataFrame:
-    blocks = unpivot.unpivot_stock_blocks(b.prep.marked.where(F.col("layout") == "national"), b.prep.axis)
+    blocks = unpivot.unpivot_stock_blocks(b.prep.marked.where(F.col("layout") == "national"), b.prep.axis,
+                                          b.prep.values)
     return insights.sheet_drug_pairs(b.prep.axis, blocks)
 
 
@@ -273,6 +274,7 @@ def _load_job(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
         rejects = b.load(target).rejects
     st.write(rejects, "rejects", BATCH)
     st.commit(BATCH)
+    b.release()
     return b.written(target).select(*[f.name for f in schemas.TARGET_SCHEMAS[target].fields])
 
 

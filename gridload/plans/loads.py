@@ -35,7 +35,9 @@ class Prepared:
     """Intermediate tables shared by all loads of one batch."""
 
     cells: DataFrame
+    region: DataFrame        # grid.region_cells
     rows: DataFrame          # grid.sheet_rows
+    values: DataFrame        # grid.cell_values
     marked: DataFrame        # rows the loads read, with period columns
     axis: DataFrame          # grid.header_axis
     routed: DataFrame        # grid.route_target_sheets
@@ -43,28 +45,50 @@ class Prepared:
     layouts: tuple[Layout, ...]
 
 
-def with_period(df: DataFrame) -> DataFrame:
+PERIOD = ["period_month", "period_year", "bad_name"]
+
+
+def parse_periods(df: DataFrame) -> DataFrame:
+    """Adds the reporting period parsed from `file` (see `file_period`)."""
     p = file_period(F.col("file"))
-    return (df.withColumn("period_month", p.getField("period_month"))
-            .withColumn("period_year", p.getField("period_year"))
-            .withColumn("bad_name", p.getField("bad")))
+    return (df.withColumn("__p", p)
+            .withColumn("period_month", F.col("__p.period_month"))
+            .withColumn("period_year", F.col("__p.period_year"))
+            .withColumn("bad_name", F.col("__p.bad"))
+            .drop("__p"))
 
 
 def upload_periods(cells: DataFrame) -> DataFrame:
-    """One row per upload: period from its name, and whether it was readable."""
+    """One row per upload: period from its name, and whether it was readable.
+    File names are parsed once per upload here, not once per record."""
     ups = (cells.groupBy("file", "modified")
            .agg(F.max(F.when(F.col("kind") == "unreadable", F.lit(True)).otherwise(F.lit(False)))
                 .alias("unreadable")))
-    return with_period(ups)
+    return parse_periods(ups)
+
 
+def with_period(df: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Attach each upload's period to its rows (one row per upload on the
+    small side, broadcast after a size check)."""
+    per = uploads.select("file", "modified", *PERIOD)
+    return df.join(resolve.broadcast_if_small(per), ["file", "modified"], "left")
 
-def prepare(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> Prepared:
-    rows = grid.sheet_rows(cells, layouts)
-    marked = with_period(grid.marked_rows(rows))
-    return Prepared(cells=cells, rows=rows, marked=marked,
-                    axis=grid.header_axis(cells, layouts),
-                    routed=grid.route_target_sheets(cells, layouts),
-                    uploads=upload_periods(cells), layouts=layouts)
+
+def prepare(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS,
+            keep=lambda df: df) -> Prepared:
+    """Shared intermediates of a batch; `keep` materializes the ones read
+    several times (marked rows, header axis, routed sheets, uploads). The
+    tagged region cells are a narrow scan-side step, cheaper to recompute for
+    its two readers than to cache."""
+    region = grid.region_cells(cells, layouts)
+    rows = grid.rows_of_region(region)
+    uploads = keep(upload_periods(cells))
+    marked = keep(with_period(grid.marked_rows(rows), uploads))
+    return Prepared(cells=cells, region=region, rows=rows, marked=marked,
+                    values=keep(grid.cell_values(region)),
+                    axis=keep(grid.axis_of_region(region)),
+                    routed=keep(grid.route_target_sheets(cells, layouts)),
+                    uploads=uploads, layouts=layouts)
 
 
 def good_name(df: DataFrame) -> DataFrame:
@@ -211,21 +235,22 @@ def load_facilities(prep: Prepared, facilities: DataFrame, counties: DataFrame,
 # ---------------------------------------------------------------- facts
 
 def patient_records(prep: Prepared) -> DataFrame:
-    return good_name(with_period(unpivot.unpivot_patient_matrix(prep.marked, prep.axis)))
+    return unpivot.unpivot_patient_matrix(good_name(prep.marked), prep.axis, prep.values,
+                                          extra=PERIOD)
 
 
 def drug_records(prep: Prepared, layout: str) -> DataFrame:
-    recs = unpivot.unpivot_drug_matrix(prep.marked.where(F.col("layout") == layout), prep.axis)
-    return good_name(with_period(recs))
+    rows = good_name(prep.marked.where(F.col("layout") == layout))
+    return unpivot.unpivot_drug_matrix(rows, prep.axis, prep.values, extra=PERIOD)
 
 
 def block_records(prep: Prepared) -> DataFrame:
-    recs = unpivot.unpivot_stock_blocks(prep.marked.where(F.col("layout") == "national"), prep.axis)
-    p = file_period(F.col("file"))
-    return (recs.withColumn("period_year", p.getField("period_year"))
-            .withColumn("bad_name", p.getField("bad"))
-            .withColumnRenamed("month", "period_month")
-            .where(~F.col("bad_name")))
+    """Stock Status records: the year comes from the file name, the month
+    from the block's header."""
+    rows = good_name(prep.marked.where(F.col("layout") == "national"))
+    return (unpivot.unpivot_stock_blocks(rows, prep.axis, prep.values,
+                                          extra=["period_year", "bad_name"])
+            .withColumnRenamed("month", "period_month"))
 
 
 def _finish(records: DataFrame, keys: list[str], existing: DataFrame | None,
