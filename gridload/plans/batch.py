@@ -175,11 +175,14 @@ class Batch:
         return status.route_files(self.file_status)
 
     # -- writing
-    def run(self, stop: Callable[[str], None] | None = None) -> None:
+    def run(self, stop: Callable[[str], None] | None = None,
+            after_tables: Callable[[], None] | None = None) -> None:
         """Write every table of this batch to the store, then commit it.
 
         `stop`, if given, is called with each table name just before that table
         is written; raising from it interrupts the run at that point.
+        `after_tables`, if given, runs after the tables and before the commit
+        (for derived per-batch tables such as monitoring counts).
         """
         if self.store is None or self.batch_id is None:
             raise ValueError("a store and a batch id are needed to write a batch")
@@ -196,7 +199,9 @@ class Batch:
             elif name == "sheet_status":
                 st.write(self.sheet_status, "sheet_status", bid)
             elif name == "ledger":
-                st.write(self.ledger, "ledger", bid, ("disposition",))
+                st.write(self.ledger, "upload_ledger", bid, ("disposition",))
+        if after_tables is not None:
+            after_tables()
         st.commit(bid)
         self.release()
 

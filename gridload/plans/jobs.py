@@ -433,9 +433,9 @@ def file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _full_batch(spark, tables_dir, "route")
-    b.store.write(b.ledger, "ledger", BATCH, ("disposition",))
+    b.store.write(b.ledger, "upload_ledger", BATCH, ("disposition",))
     b.store.commit(BATCH)
-    return (b.store.batch_rows("ledger", BATCH, schemas.LEDGER)
+    return (b.store.batch_rows("upload_ledger", BATCH, schemas.LEDGER)
             .select(*[f.name for f in schemas.LEDGER.fields]))
 
 
@@ -560,3 +560,46 @@ def approx_consumption_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
 def consumption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
     return reports.consumption_forecast(_consumption_after(b))
+
+
+# ------------------------------------------------------------ raw uploads
+
+def scan_pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gridload.sources.uploads import scan_pending_uploads as pending
+    wh = Warehouse(spark, tables_dir)
+    return pending(wh.uploads(), wh.ledger()).select("path", "file", "modified", "length")
+
+
+def decode_workbook_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gridload.sources.xlsx import decode_workbook_cells as decode
+    return decode(Warehouse(spark, tables_dir).uploads())
+
+
+def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gridload.plans.uploads import ingest_uploads as run
+    wh = Warehouse(spark, tables_dir)
+    store = Store(spark, new_store_root(spark, "uploads"), seed=wh)
+    return run(spark, wh.uploads(), wh, store, BATCH)
+
+
+def _stream_store(spark: SparkSession, tables_dir: str, name: str) -> Store:
+    from gridload.sources.uploads import stream_upload_table
+    from gridload.streaming.ingest import run_ingest_stream
+    wh = Warehouse(spark, tables_dir)
+    store = Store(spark, new_store_root(spark, name), seed=wh)
+    stream = stream_upload_table(spark, tables_dir)
+    run_ingest_stream(spark, stream, wh, store, f"{store.root}/_stream_checkpoint")
+    return store
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the upload table through the ingestion and return the ledger
+    rows appended over the whole stream."""
+    store = _stream_store(spark, tables_dir, "stream")
+    return store.committed_rows("upload_ledger", schemas.LEDGER)
+
+
+def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reject counts per upload day and reason, updated per micro-batch."""
+    from gridload.plans.uploads import reject_monitor
+    return reject_monitor(_stream_store(spark, tables_dir, "monitor"))

@@ -118,6 +118,13 @@ class Store:
         row = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
         row.write.mode("overwrite").parquet(f"{self.root}/batches/batch_id={batch_id}")
 
+    def committed_rows(self, table: str, schema: StructType) -> DataFrame:
+        """The rows every committed batch wrote to `table` (no starting rows)."""
+        full = StructType(list(schema.fields) + [_BATCH])
+        written = read_parquet_or_empty(self.spark, self.table_path(table), full)
+        done = self.committed().select("batch_id")
+        return written.join(done, "batch_id", "left_semi").select(*[f.name for f in schema.fields])
+
     def read(self, table: str, schema: StructType, exclude: str | None = None) -> DataFrame:
         """Starting rows plus the rows of every committed batch (but `exclude`)."""
         full = StructType(list(schema.fields) + [_BATCH])
