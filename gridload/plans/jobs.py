@@ -509,7 +509,8 @@ def national_months_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
-    return reports.reporting_completeness(_consumption_after(b), b.facilities_after, b.dim("subcounties"))
+    return reports.reporting_completeness(_consumption_after(b), b.facilities_after, b.dim("subcounties"),
+                                          b.dim("counties"))
 
 
 def national_vs_facility_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -539,7 +540,8 @@ def consumption_year_over_year(spark: SparkSession, tables_dir: str) -> DataFram
 
 def regimen_share_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
-    return reports.regimen_share_by_county(_patients_after(b), b.facilities_after, b.dim("subcounties"))
+    return reports.regimen_share_by_county(_patients_after(b), b.facilities_after, b.dim("subcounties"),
+                                           b.dim("counties"))
 
 
 def consumption_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

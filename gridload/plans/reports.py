@@ -30,18 +30,20 @@ def titled(df: DataFrame) -> DataFrame:
     return df.withColumn("period_month", cap_month("period_month"))
 
 
-def facility_county(facilities: DataFrame, subcounties: DataFrame) -> DataFrame:
-    """facility_id -> county_id through the facility's subcounty (NULL links drop)."""
+def facility_county(facilities: DataFrame, subcounties: DataFrame, counties: DataFrame) -> DataFrame:
+    """facility_id -> county_id through the facility's subcounty to an existing
+    county; a NULL or dangling link places the facility in no county."""
     subs = subcounties.select(F.col("id").alias("subcounty_id"), "county_id")
+    known = counties.select(F.col("id").alias("county_id"))
     return (facilities.select(F.col("id").alias("facility_id"), "subcounty_id")
             .join(subs, "subcounty_id", "inner")
-            .where(F.col("county_id").isNotNull())
+            .join(known, "county_id", "inner")
             .select("facility_id", "county_id"))
 
 
 def monthly_consumption_by_county(consumption: DataFrame, facilities: DataFrame,
                                   subcounties: DataFrame, counties: DataFrame) -> DataFrame:
-    fc = facility_county(facilities, subcounties)
+    fc = facility_county(facilities, subcounties, counties)
     agg = (titled(consumption).join(fc, "facility_id", "left")
            .groupBy("county_id", "period_year", "period_month")
            .agg(F.sum("total").cast("bigint").alias("total_sum"),
@@ -109,12 +111,12 @@ def national_months_of_stock(national: DataFrame, drug_list: DataFrame) -> DataF
 
 
 def reporting_completeness(consumption: DataFrame, facilities: DataFrame,
-                           subcounties: DataFrame) -> DataFrame:
+                           subcounties: DataFrame, counties: DataFrame) -> DataFrame:
     """Share of each county's facilities with any consumption row per period.
 
     The grain is county x period, so counties (a dimension) are paired with
     the periods present (a calendar of a few hundred months at most)."""
-    fc = facility_county(facilities, subcounties)
+    fc = facility_county(facilities, subcounties, counties)
     cons = titled(consumption)
     periods = cons.select("period_year", "period_month").distinct()
     per_county = fc.groupBy("county_id").agg(F.countDistinct("facility_id").alias("n_facilities"))
@@ -189,8 +191,8 @@ def consumption_year_over_year(consumption: DataFrame) -> DataFrame:
 
 
 def regimen_share_by_county(patients: DataFrame, facilities: DataFrame,
-                            subcounties: DataFrame) -> DataFrame:
-    fc = facility_county(facilities, subcounties)
+                            subcounties: DataFrame, counties: DataFrame) -> DataFrame:
+    fc = facility_county(facilities, subcounties, counties)
     keys = ["county_id", "period_year", "period_month"]
     s = (titled(patients).where(F.col("regimen_id").isNotNull())
          .join(fc, "facility_id", "inner")
