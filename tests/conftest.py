@@ -17,6 +17,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", "8g")
                .config("spark.checkpoint.dir", work)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
