@@ -1,0 +1,19 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridload.sources.tables import work_dir
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a Parquet table in the session's shared
+    folder, so that later steps neither compute them again nor depend on the
+    executors that made them."""
+    spark: SparkSession = df.sparkSession
+    path = f"{work_dir(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
