@@ -40,7 +40,9 @@ from gridload.operators.components import connected_components
 PART, WHOLE = 80, 100
 # Shingles whose frequency is known when the common order is made. The order
 # only decides how much work there is, not what is found.
-FREQUENT = 50_000
+FREQUENT = 400_000
+# Bytes of text within which repeats are counted.
+NEIGHBOURS = 16 << 20
 # Sets that one task compares with each other.
 BLOCK = 1_500
 
@@ -76,11 +78,11 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     with their counts; at most FREQUENT."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=NEIGHBOURS):
             found = np.sort(np.concatenate([np.zeros(0, np.uint64), *(s for _, s in _sets(batch))]))
             starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.zeros(0, np.int64)
             counts = np.diff(starts, append=len(found))
-            often = counts > 2
+            often = counts > 1
             yield pa.RecordBatch.from_arrays([pa.array(found[starts][often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
     rows = (
@@ -123,7 +125,8 @@ def _prefixes(documents: DataFrame) -> DataFrame:
 
 
 def _members(documents: DataFrame, cells: DataFrame) -> DataFrame:
-    """set_id and shingles of the sets in cells, and of a few others."""
+    """set_id and shingles of the sets in cells, and of a few others. A set may
+    come once for each piece of the corpus."""
     shared = documents.sparkSession.sparkContext.broadcast(wanted(cells, "set_id"))
 
     def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +136,7 @@ def _members(documents: DataFrame, cells: DataFrame) -> DataFrame:
             ids = ids[is_wanted(shared.value, ids)]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([found[i].tobytes() for i in ids.tolist()], pa.binary())], ["set_id", "shingles"])
 
-    return documents.select("text").mapInArrow(choose, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    return documents.select("text").mapInArrow(choose, "set_id long, shingles binary")
 
 
 def linked_pairs(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
