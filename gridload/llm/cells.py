@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 BITS = 1 << 22
 
 
-def shared_cells(entries: DataFrame, key: str, item: str) -> DataFrame:
+def shared_cells(entries: DataFrame, key: str, item: str, alike: str = "true") -> DataFrame:
     """cell and item, where all items under one key are in one cell. A cell is
-    named after the lowest of its items; keys with one item make none."""
-    shared = entries.groupBy(key).agg(F.min(item).alias("cell"), F.max(item).alias("_last")).where("cell < _last")
+    named after the lowest of its items; keys with one item make none. alike is
+    a condition on two items, cell and _last, without which a key with just
+    these two makes none either."""
+    shared = (
+        entries.groupBy(key).agg(F.min(item).alias("cell"), F.max(item).alias("_last"), F.count("*").alias("_n"))
+        .where("cell < _last").where(f"_n > 2 or {alike}")
+    )
     return entries.join(shared.select(key, "cell"), key).select("cell", item).distinct()
 
 

@@ -43,6 +43,8 @@ PART, WHOLE = 80, 100
 FREQUENT = 400_000
 # Bytes of text within which repeats are counted.
 NEIGHBOURS = 16 << 20
+# Classes of shingles in the outline of a set.
+OUTLINE = 512
 # Sets that one task compares with each other.
 BLOCK = 1_500
 
@@ -56,21 +58,37 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _set_id(shingle_set: np.ndarray) -> int:
-    return int(mixed(np.array([np.sum(mixed(shingle_set + np.uint64(1))) + np.uint64(len(shingle_set))]))[0].astype(np.int64))
+    """A number for the set that sorts by its size: 52 bits of a hash below the
+    size's logarithm in steps of 1/64."""
+    total = np.sum(mixed(shingle_set + np.uint64(1)), dtype=np.uint64) + np.uint64(len(shingle_set))
+    return int(64 * np.log2(len(shingle_set))) << 52 | int(mixed(np.array([total]))[0]) >> 12
+
+
+# Linked sets differ by no more in the logarithm of their sizes.
+SIZES_APART = int(64 * np.log2(WHOLE / PART)) + 1
+
+
+def _outline(shingle_set: np.ndarray) -> bytes | None:
+    """How many shingles fall into each of OUTLINE classes, or NULL where a byte
+    can't hold a number. Two sets overlap at most by the sum of the smaller ones."""
+    counts = np.bincount((shingle_set % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
 
 
 def document_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id, equal for equal sets and NULL for none."""
+    """doc_id, n_shingles, set_id, equal for equal sets and NULL for none, and
+    the set's outline."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            sizes, ids = [0] * batch.num_rows, [None] * batch.num_rows
+            sizes, ids, outlines = [0] * batch.num_rows, [None] * batch.num_rows, [None] * batch.num_rows
             for i, s in _sets(batch):
-                sizes[i], ids[i] = len(s), _set_id(s)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+                sizes[i], ids[i], outlines[i] = len(s), _set_id(s), _outline(s)
+            columns = [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(outlines, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_id", "outline"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_id long")
+    return documents.select("doc_id", "text").mapInArrow(measure, f"doc_id {kind}, n_shingles long, set_id long, outline binary")
 
 
 def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -188,37 +206,68 @@ def linked_pairs(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
                 yield int(order[i]), int(order[q])
 
 
-def _search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links in each task's cells. Rows of a cell follow each other."""
-    names: dict[int, np.ndarray] = {}
-    cell = None
+def hopeful(outlines: list[bytes | None]) -> np.ndarray:
+    """Which sets may be linked with another, as far as their outlines tell."""
+    if None in outlines:
+        return np.ones(len(outlines), bool)
+    counts = np.frombuffer(b"".join(outlines), np.uint8).reshape(len(outlines), OUTLINE)
+    sizes = counts.sum(axis=1, dtype=np.int64)
+    may = np.zeros(len(outlines), bool)
+    for i in range(1, len(outlines)):
+        overlap = np.minimum(counts[:i], counts[i]).sum(axis=1, dtype=np.int64)
+        near = overlap * WHOLE >= (sizes[:i] + sizes[i] - overlap) * PART
+        may[:i] |= near
+        may[i] |= near.any()
+    return may
+
+
+def _by_cell(batches: Iterable[pa.RecordBatch], data: str) -> Iterator[tuple[int, dict[int, bytes]]]:
+    """Cell and data by set_id of each part. Rows of a part follow each other."""
+    sets: dict[int, bytes] = {}
+    part = None
+    for batch in batches:
+        for row in zip(*(batch.column(c).to_pylist() for c in ("cell", "part", "set_id", data)), strict=True):
+            if row[:2] != part:
+                if len(sets) > 1:
+                    yield part[0], sets
+                sets, part = {}, row[:2]
+            sets[row[2]] = row[3]
+    if len(sets) > 1:
+        yield part[0], sets
+
 
-    def links() -> pa.RecordBatch:
-        ids = list(names)
-        found = [(ids[a], ids[b]) for a, b in linked_pairs(list(names.values()))] if len(ids) > 1 else []
-        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+def _hopeful_members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for cell, sets in _by_cell(batches, "outline"):
+        ids = np.array(list(sets))[hopeful(list(sets.values()))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), cell)), pa.array(ids)], ["cell", "set_id"])
 
-    for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("cell", "part", "set_id", "shingles")), strict=True):
-            if row[:2] != cell:
-                yield links()
-                names, cell = {}, row[:2]
-            names[row[2]] = np.frombuffer(row[3], np.uint64)
-    yield links()
+
+def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, sets in _by_cell(batches, "shingles"):
+        ids = list(sets)
+        found = [(ids[a], ids[b]) for a, b in linked_pairs([np.frombuffer(s, np.uint64) for s in sets.values()])]
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+
+def _met(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """The parts of the cells with the data of their sets, part after part."""
+    return in_parts(cells, "set_id", BLOCK).join(sets, "set_id").repartition("cell", "part").sortWithinPartitions("cell", "part")
 
 
-def set_links(documents: DataFrame) -> DataFrame:
-    """Links between sets, a and b, that connect every group of linked sets."""
-    cells = checkpointed(shared_cells(_prefixes(documents), "shingle", "set_id"))
-    parts = in_parts(cells, "set_id", BLOCK).join(_members(documents, cells), "set_id").repartition("cell", "part").sortWithinPartitions("cell", "part")
-    return parts.select("cell", "part", "set_id", "shingles").mapInArrow(_search, "a long, b long")
+def set_links(documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between sets, a and b, that connect every group of linked sets.
+    Outlines go to the cells first, and shingles only where they leave hope."""
+    alike = f"(_last >> 52) - (cell >> 52) <= {SIZES_APART}"
+    met = checkpointed(shared_cells(_prefixes(documents), "shingle", "set_id", alike))
+    cells = checkpointed(_met(met, sets.select("set_id", "outline")).mapInArrow(_hopeful_members, "cell long, set_id long").distinct())
+    return _met(cells, _members(documents, cells)).mapInArrow(_links, "a long, b long")
 
 
 def duplicate_groups(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the smallest doc_id of the group."""
     sets = checkpointed(document_sets(documents))
-    groups = connected_components(set_links(documents)).select(F.col("vertex").alias("set_id"), F.col("component").alias("group"))
-    members = sets.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    groups = connected_components(set_links(documents, sets)).select(F.col("vertex").alias("set_id"), F.col("component").alias("group"))
+    members = sets.drop("outline").join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
     least = members.groupBy("group").agg(F.min("doc_id").alias("component_id")).where("group is not null")
     return members.join(least, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
