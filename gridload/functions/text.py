@@ -57,12 +57,20 @@ def title_case(c: Column | str) -> Column:
         chars,
         lambda ch, i: F.when(
             is_letter(ch) & ((i == 0) | ~F.coalesce(is_letter(F.get(chars, i - 1)), F.lit(False))),
-            F.upper(ch),
-        ).otherwise(F.lower(ch)),
+            _by_character(F.upper, ch),
+        ).otherwise(_by_character(F.lower, ch)),
     )
     return F.when(_col(c).isNotNull(), F.array_join(out, ""))
 
 
+def _by_character(case, c: Column) -> Column:
+    """Change the case of each character on its own; a character that would
+    become several stays as it is, and no sigma becomes a final one."""
+    c = F.replace(c, F.lit("Σ"), F.lit("σ")) if case is F.lower else c
+    single = F.transform(F.split(c, ""), lambda ch: F.when(F.length(case(ch)) == 1, case(ch)).otherwise(ch))
+    return F.when(F.length(case(c)) == F.length(c), case(c)).otherwise(F.array_join(single, ""))
+
+
 def clean_text(c: Column | str, profile: str) -> Column:
     """Apply one of the five cleaning profiles the loads use.
 
@@ -74,9 +82,9 @@ def clean_text(c: Column | str, profile: str) -> Column:
     """
     c = _col(c)
     if profile == "name":
-        return trim_ws(F.lower(drop_apostrophes(c)))
+        return trim_ws(_by_character(F.lower, drop_apostrophes(c)))
     if profile == "upper_code":
-        return trim_ws(F.upper(drop_apostrophes(c)))
+        return trim_ws(_by_character(F.upper, drop_apostrophes(c)))
     if profile == "code":
         return trim_ws(drop_apostrophes(c))
     if profile == "label":
@@ -144,7 +152,12 @@ def coerce_measure(text: Column | str) -> Column:
     """
     t = trim_ws(_col(text))
     is_number = t.rlike(NUMBER_PATTERN)
-    rounded = F.round(t.try_cast("decimal(38,10)"), 0)
+    # The first decimal alone decides, however many follow.
+    whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
+    up = F.regexp_extract(t, r"^[^.]*\.([0-9])", 1) >= "5"
+    size = F.when(whole == "", 0).otherwise(whole.try_cast("decimal(38,0)")) + up.cast("int")
+    plain = F.when(t.startswith("-"), -size).otherwise(size)
+    rounded = F.when(t.rlike("[eE]"), F.round(t.try_cast("decimal(38,20)"), 0)).otherwise(plain).cast("decimal(38,0)")
     in_range = rounded.between(F.lit(INT_MIN), F.lit(INT_MAX))
     ok = F.coalesce(is_number & in_range, F.lit(False))
     return F.struct(F.when(ok, rounded.try_cast("int")).alias("value"), ok.alias("ok"))

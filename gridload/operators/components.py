@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridload.sources.tables import work_dir
+from gridload.sources.tables import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,37 +17,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph, so long chains take few rounds. The component is named after one of
     its vertices. Rows with a NULL end are ignored.
     """
-    spark = edges.sparkSession
-    root = f"{work_dir(spark)}/components-{uuid.uuid4().hex}"
-
-    def kept(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
-
-    edges = kept(edges.select("a", "b").dropna(), "edges")
+    edges = checkpointed(edges.select("a", "b").dropna())
     labels = edges.select(F.explode(F.array("a", "b")).alias("vertex")).distinct().withColumn("component", F.col("vertex"))
     edges = edges.where("a <> b")
-    for turn in range(10_000):
-        if edges.isEmpty():
-            return labels
+    turn = 0
+    while not edges.isEmpty():
+        turn += 1
         place = lambda v: F.struct(F.xxhash64(F.lit(turn), v).alias("place"), v.alias("vertex"))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        joins = kept(
+        joins = checkpointed(
             both.groupBy("a").agg(F.min(place(F.col("b"))).alias("first"))
-            .select(F.col("a").alias("vertex"), F.least("first", place(F.col("a")))["vertex"].alias("joined")),
-            f"joins-{turn}",
+            .select(F.col("a").alias("vertex"), F.least("first", place(F.col("a")))["vertex"].alias("joined"))
         )
-        labels = kept(
+        labels = checkpointed(
             labels.join(joins.withColumnRenamed("vertex", "component"), "component", "left")
-            .select("vertex", F.coalesce("joined", "component").alias("component")),
-            f"labels-{turn}",
+            .select("vertex", F.coalesce("joined", "component").alias("component"))
         )
-        edges = kept(
+        edges = checkpointed(
             edges.join(joins.select(F.col("vertex").alias("a"), F.col("joined").alias("x")), "a")
             .join(joins.select(F.col("vertex").alias("b"), F.col("joined").alias("y")), "b")
             .where("x <> y")
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct(),
-            f"edges-{turn}",
+            .distinct()
         )
-    raise RuntimeError("the components did not settle")
+    return labels

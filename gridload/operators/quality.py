@@ -123,7 +123,8 @@ def report_upload_delay(cells: DataFrame) -> DataFrame:
     """Whole days from the end of the reported month (midnight UTC starting the
     next month) to the upload time, rounded down."""
     p = _calendar_uploads(cells)
-    first_next = F.add_months(F.make_date(F.col("period_year"), F.col("mnum"), F.lit(1)), 1)
+    real_year = F.col("period_year").between(1, 9999)  # no other year has a date
+    first_next = F.add_months(F.when(real_year, F.make_date(F.col("period_year"), F.col("mnum"), F.lit(1))), 1)
     end_us = F.unix_date(first_next).cast("bigint") * F.lit(86_400_000_000)
     days = F.floor((F.unix_micros("modified") - end_us) / F.lit(86_400_000_000)).cast("int")
     return p.select("file", "modified", "period_year",
@@ -133,7 +134,7 @@ def report_upload_delay(cells: DataFrame) -> DataFrame:
 def missing_monthly_reports(cells: DataFrame) -> DataFrame:
     """Calendar months between a unit's first and last report with no report.
     The months of one unit span a bounded calendar range."""
-    p = _calendar_uploads(cells).select(
+    p = _calendar_uploads(cells).where(F.col("period_year").between(1, 9999)).select(
         F.get(F.split(base_name("file"), "-"), 0).alias("unit"),
         (F.col("period_year") * 12 + F.col("mnum") - 1).alias("midx")).distinct()
     span = (p.groupBy("unit").agg(F.min("midx").alias("lo"), F.max("midx").alias("hi"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gridload.functions.text import drug_label
+from gridload.sources.tables import checkpointed
 
 # Dimensions up to this many rows are broadcast to the join; larger ones are
 # shuffled (sort-merge join). The check counts the rows, so the bound is real.
@@ -135,6 +136,9 @@ def global_row_number(df: DataFrame, order: list[str], out: str = "rn") -> DataF
     parted = (df.repartitionByRange(*order)
               .sortWithinPartitions(*order)
               .withColumn("__pid", F.spark_partition_id()))
+    # Counts and positions must come from one run of the partitioning: its
+    # bounds are sampled and may differ in another.
+    parted = checkpointed(parted)
     local = Window.partitionBy("__pid").orderBy(*order)
     numbered = parted.withColumn("__local", F.row_number().over(local))
     counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.text import trim_ws
+from gridload.operators.components import connected_components
 
 
 def unmatched_facility_codes(records: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -167,33 +168,18 @@ def facility_name_drift(list_rows: DataFrame, facilities: DataFrame) -> DataFram
             .select("facility_id", "registered_name", "reported_name", "n_rows", "n_uploads"))
 
 
-def facility_alias_groups(links: DataFrame, checkpoint: bool = True, max_iter: int = 100) -> DataFrame:
-    """Connected groups of codes linked through shared names.
+def facility_alias_groups(links: DataFrame) -> DataFrame:
+    """Groups of codes linked through shared names, to any depth.
 
-    `links` has (code, name). Labels propagate as the smallest code reachable:
-    each round, every name takes the smallest label of its codes and every
-    code the smallest label of its names. Each round is two aggregations over
-    the link table (no pair of codes is ever materialized); rounds stop when
-    no label changes. Lineage is cut every round.
+    `links` has (code, name). Each code is linked to the smallest code of each
+    of its names, so no pair of codes is formed; the groups are the connected
+    components, named after their smallest code.
     """
-    edges = links.where(F.col("code").isNotNull() & (F.col("code") != "")
-                        & F.col("name").isNotNull() & (F.col("name") != "")).distinct()
-    if checkpoint:
-        edges = edges.checkpoint(eager=True)
-    labels = edges.select("code").distinct().withColumn("label", F.col("code"))
-    for _ in range(max_iter):
-        name_label = (edges.join(labels, "code").groupBy("name").agg(F.min("label").alias("nl")))
-        new = (edges.join(name_label, "name").groupBy("code").agg(F.min("nl").alias("nl"))
-               .join(labels, "code")
-               .select("code", F.least("label", "nl").alias("label"), (F.col("nl") < F.col("label"))
-                       .alias("changed")))
-        new = new.checkpoint(eager=True) if checkpoint else new.cache()
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select("code", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_codes"))
-    return labels.join(sizes, "label").select("code", F.col("label").alias("group_id"), "n_codes")
+    named = links.where((F.col("code") != "") & (F.col("name") != "")).select("code", "name").distinct()
+    first = named.groupBy("name").agg(F.min("code").alias("a"))
+    groups = connected_components(named.join(first, "name").select("a", F.col("code").alias("b")))
+    labels = groups.groupBy("component").agg(F.min("vertex").alias("group_id"), F.count(F.lit(1)).alias("n_codes"))
+    return groups.join(labels, "component").select(F.col("vertex").alias("code"), "group_id", "n_codes")
 
 
 def facility_links(facilities: DataFrame, list_rows: DataFrame) -> DataFrame:

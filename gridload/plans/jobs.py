@@ -584,20 +584,21 @@ def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(spark, wh.uploads(), wh, store, BATCH)
 
 
-def _stream_store(spark: SparkSession, tables_dir: str, name: str) -> Store:
+def _stream_store(spark: SparkSession, tables_dir: str, name: str, root: str | None = None) -> Store:
     from gridload.sources.uploads import stream_upload_table
     from gridload.streaming.ingest import run_ingest_stream
     wh = Warehouse(spark, tables_dir)
-    store = Store(spark, new_store_root(spark, name), seed=wh)
+    store = Store(spark, root or new_store_root(spark, name), seed=wh)
     stream = stream_upload_table(spark, tables_dir)
     run_ingest_stream(spark, stream, wh, store, f"{store.root}/_stream_checkpoint")
     return store
 
 
-def ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_stream(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stream the upload table through the ingestion and return the ledger
-    rows appended over the whole stream."""
-    store = _stream_store(spark, tables_dir, "stream")
+    rows appended over the whole stream. Runs under one root continue where the
+    last one stopped; without a root each run is a new one."""
+    store = _stream_store(spark, tables_dir, "stream", root)
     return store.committed_rows("upload_ledger", schemas.LEDGER)
 
 

@@ -107,7 +107,7 @@ def national_months_of_stock(national: DataFrame, drug_list: DataFrame) -> DataF
                     F.col("received_total").alias("received"))
             .withColumn("months_of_stock", F.when(issues != 0, F.col("soh") / issues))
             .withColumn("supply_months",
-                        F.when(issues != 0, (F.col("soh") + F.col("supplier")) / issues)))
+                        F.when(issues != 0, (F.col("soh").cast("bigint") + F.col("supplier")) / issues)))
 
 
 def reporting_completeness(consumption: DataFrame, facilities: DataFrame,
@@ -240,13 +240,15 @@ def approx_consumption_quantiles(consumption: DataFrame, accuracy: int = 10000)
 
 
 def consumption_forecast(consumption: DataFrame, window_months: int = 3) -> DataFrame:
-    """Next month's consumption per facility and drug: the mean of the monthly
-    totals within the last `window_months` calendar months of the pair's
-    history (missing months in that span count as not reported)."""
+    """Consumption per facility and drug in the month after the latest loaded
+    one: the mean of the pair's monthly totals within the last `window_months`
+    calendar months (months without a report don't count). Pairs without a
+    report in that span have no forecast."""
     m = _monthly(consumption, ["facility_id", "drug_id"], "consumed")
     pair = ["facility_id", "drug_id"]
-    last = m.groupBy(*pair).agg(F.max("midx").alias("last_idx"), F.count(F.lit(1)).alias("n_history"))
-    recent = (m.join(last, pair).where(F.col("midx") > F.col("last_idx") - window_months)
+    history = m.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_history"))
+    latest = m.agg(F.max("midx").alias("last_idx"))  # one row
+    recent = (m.crossJoin(latest).join(history, pair).where(F.col("midx") > F.col("last_idx") - window_months)
               .groupBy(*pair, "last_idx", "n_history")
               .agg(F.avg("consumed").alias("forecast"), F.count(F.lit(1)).alias("n_recent")))
     nxt = F.col("last_idx") + 1

@@ -36,6 +36,15 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, read back from a Parquet table in the session's shared
+    folder, so that later steps neither compute them again nor depend on the
+    executors that made them."""
+    path = f"{work_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_store_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables inside the shared work folder."""
     return f"{work_dir(spark)}/gridload/{name}-{uuid.uuid4().hex[:12]}"
@@ -95,17 +104,21 @@ class Store:
 
     def write(self, df: DataFrame, table: str, batch_id: str,
               partition_by: tuple[str, ...] = ()) -> None:
-        """Write `df` as this batch's rows of `table`, replacing any earlier attempt."""
-        writer = df.write.mode("overwrite")
+        """Write `df` as this batch's rows of `table`, replacing any earlier attempt.
+
+        Folders are named after copies of the partition columns: a folder name
+        can't hold an empty text, so the values themselves stay in the files.
+        Rows are brought together by folder first, and large folders split."""
+        copies = [f"folder_{c}" for c in partition_by]
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.batch_path(table, batch_id))
+            df = df.withColumns({f: F.col(c) for f, c in zip(copies, partition_by)}).hint("rebalance", *copies)
+        df.write.mode("overwrite").partitionBy(*copies).parquet(self.batch_path(table, batch_id))
 
     def batch_rows(self, table: str, batch_id: str, schema: StructType) -> DataFrame:
         """The rows one batch wrote to `table` (committed or not)."""
         full = StructType(list(schema.fields) + [_BATCH])
         df = read_parquet_or_empty(self.spark, self.table_path(table), full)
-        return df.where(F.col("batch_id") == batch_id).drop("batch_id")
+        return df.where(F.col("batch_id") == batch_id).select(*[f.name for f in schema.fields])
 
     def committed(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, f"{self.root}/batches", _COMMITS)

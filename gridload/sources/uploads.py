@@ -28,12 +28,12 @@ def stream_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 def stream_upload_table(spark: SparkSession, tables_dir: str, name: str = "report_uploads",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Uploads kept as Parquet files of a binary listing, read as a stream."""
-    reader = (spark.readStream.schema(schemas.UPLOADS)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Uploads kept as a Parquet table of a binary listing, read as a stream.
+    The table is one file or a folder of files."""
+    reader = spark.readStream.schema(schemas.UPLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def scan_pending_uploads(uploads: DataFrame, ledger: DataFrame) -> DataFrame:
