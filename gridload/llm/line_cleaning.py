@@ -83,49 +83,58 @@ def _repeated_words(words: Column) -> Column:
         repeats = F.size(F.array_distinct(fours)) < F.size(fours)
         return F.when(repeats, _with(_paired(fours, 4), _covered_words)).otherwise(F.lit(0))
 
-    fours = _with(_paired(words, 1), lambda twos: _paired(twos, 2))
-    return F.when(F.size(words) > WINDOW, _with(fours, eights)).otherwise(F.lit(0))
+    def count(all_words: Column) -> Column:
+        fours = _with(_paired(all_words, 1), lambda twos: _paired(twos, 2))
+        return F.when(F.size(all_words) > WINDOW, _with(fours, eights)).otherwise(F.lit(0))
+
+    return _with(words, count)
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
-    """Documents with their measures, the verdict `kept` and `clean_text`, the
-    text without its bad lines. The measures replace columns of their names."""
-    own = [c for c in documents.columns if c not in {"_text", "_words", "_lines", "_good"}]
+    """Each document as a struct `document` with its measures, the verdict `kept`
+    and `clean_text`, the text without its bad lines."""
     text = F.coalesce(F.col("text"), F.lit(""))
     split = documents.select(
-        *own,
-        text.alias("_text"),
-        F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("_words"),
-        F.split(text, "\n").alias("_lines"),
+        F.struct(*documents.columns).alias("document"),
+        text.alias("whole"),
+        F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "").alias("words"),
+        F.split(text, "\n").alias("lines"),
+    )
+    spoken = F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    measured = split.select(
+        "document",
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        _count(F.col("whole"), SYMBOLS).cast("long").alias("n_symbols"),
+        _with(spoken, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        _repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
+        F.array_join(F.filter("lines", lambda line: ~bad_line(line)), "\n").alias("clean_text"),
+        F.length("whole").alias("n_whole"),
     )
-    good = split.withColumn("_good", F.filter("_lines", lambda line: ~bad_line(line)))
-    spoken = F.filter("_lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    measured = good.withColumns({
-        "n_words": F.size("_words").cast("long"),
-        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": _count(F.col("_text"), SYMBOLS).cast("long"),
-        "n_dup_lines": _with(spoken, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": _repeated_words(F.col("_words")).cast("long"),
-        "clean_text": F.array_join("_good", "\n"),
-    })
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT)
     return (
         measured.withColumn("base_failed", failed)
-        .withColumn("kept", ~F.col("base_failed") & (F.length("clean_text") >= F.length("_text") * MIN_KEPT_SHARE))
-        .drop("_text", "_words", "_lines", "_good")
+        .withColumn("kept", ~F.col("base_failed") & (F.length("clean_text") >= F.col("n_whole") * MIN_KEPT_SHARE))
+        .drop("n_whole")
     )
 
 
+def with_text(documents: DataFrame, text: Column, like: DataFrame) -> DataFrame:
+    """Documents given as structs `document`, with another text and its length,
+    in the columns of `like`."""
+    new = {"text": text, "n_chars": F.length(text)}
+    return documents.select(*(
+        (new[c].cast(like.schema[c].dataType) if c in new else F.col("document")[c]).alias(c) for c in like.columns
+    ))
+
+
 def clean_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, with their bad lines removed; same columns."""
-    judged = judge_documents(documents).where("kept").withColumn("text", F.col("clean_text"))
-    if "n_chars" in documents.columns:
-        judged = judged.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return judged.select(*documents.columns)
+    return with_text(judge_documents(documents).where("kept"), F.col("clean_text"), documents)
 
 
 def quality_report(documents: DataFrame) -> DataFrame:
     """Measures and verdict per document."""
     return judge_documents(documents.select("doc_id", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )

@@ -14,16 +14,15 @@ empty result. Only doc_id and text are used.
 from __future__ import annotations
 
 import json
+import mmap
 import os
 import tempfile
 import unicodedata
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -152,6 +151,15 @@ class Encoder:
         return [b"".join([e[0] for e in row]) for row in entries], ["".join([e[1] for e in row])[1:] for row in entries]
 
 
+def mapped(table: np.ndarray) -> np.ndarray:
+    """The same numbers in a file mapped into memory, which the system may drop
+    and read again. The file has no name and goes with the worker."""
+    with tempfile.TemporaryFile() as f:
+        f.write(table.tobytes())
+        f.flush()
+        return np.frombuffer(mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ), table.dtype).reshape(table.shape)
+
+
 def encode_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """doc_id, n_tokens, ids (little-endian unsigned 32-bit integers) and
     decoded, the pieces joined by spaces. The tokenizer file is read where this
@@ -160,16 +168,11 @@ def encode_documents(documents: DataFrame, tokenizer_file: str | None = None) ->
         definition = f.read()
     vocabulary = Vocabulary(definition)
     words, ids = zip(*vocabulary.whole_words(), strict=True)
-    context = documents.sparkSession.sparkContext
-    name = f"lexicon-{uuid.uuid4().hex}.npy"
-    with tempfile.TemporaryDirectory() as folder:
-        np.save(os.path.join(folder, name), compile_lexicon(words))
-        context.addFile(os.path.join(folder, name))
-    shared = context.broadcast((definition, np.array(ids)))
+    shared = documents.sparkSession.sparkContext.broadcast((definition, compile_lexicon(words), np.array(ids)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.load(SparkFiles.get(name), mmap_mode="r")
-        encoder = Encoder(Vocabulary(shared.value[0]), tables, shared.value[1])
+        definition, tables, ids = shared.value
+        encoder = Encoder(Vocabulary(definition), mapped(tables), ids)
         for batch in pieces(batches):
             packed, decoded = encoder.encode(batch.column("text").to_pylist())
             counts = pa.array([len(p) // 4 for p in packed], pa.int64())
