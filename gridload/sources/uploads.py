@@ -33,7 +33,10 @@ def stream_upload_table(spark: SparkSession, tables_dir: str, name: str = "repor
     reader = spark.readStream.schema(schemas.UPLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{tables_dir}/{name}.parquet")
+    file = f"{name}.parquet"
+    if any(f.endswith(f"/{file}") for f in spark.read.schema(schemas.UPLOADS).parquet(f"{tables_dir}/{file}").inputFiles()):
+        return reader.option("pathGlobFilter", file).parquet(tables_dir)  # a stream reads folders only
+    return reader.parquet(f"{tables_dir}/{file}")
 
 
 def scan_pending_uploads(uploads: DataFrame, ledger: DataFrame) -> DataFrame:

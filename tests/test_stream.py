@@ -15,3 +15,7 @@ def test_stream_reads_folders_and_resumes(spark, data_dir, tmp_path):
     first = jobs.ingest_stream(spark, str(tmp_path), root).collect()
     assert first
     assert sorted(jobs.ingest_stream(spark, str(tmp_path), root).collect()) == sorted(first)
+
+
+def test_stream_reads_a_table_of_one_file(spark, data_dir):
+    assert jobs.ingest_stream(spark, f"{data_dir}/sf0.001").count() > 0
