@@ -25,10 +25,11 @@ def shared_cells(entries: DataFrame, key: str, item: str, alike: str = "true") -
 
 def in_parts(cells: DataFrame, item: str, block: int) -> DataFrame:
     """cell, part and item. Items of a large cell are dealt into blocks, and
-    every two blocks meet in one part."""
+    every two blocks meet in one part, where the items of one block meet too."""
     blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64(item), F.col("blocks")).cast("int")
-    met = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != own) | (F.col("blocks") == 1))
+    met = F.transform(others, lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
     return cells.join(blocks, "cell").select("cell", item, F.explode(met).alias("part"))
 
 
