@@ -250,8 +250,9 @@ def _links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _met(cells: DataFrame, sets: DataFrame) -> DataFrame:
-    """The parts of the cells with the data of their sets, part after part."""
-    return in_parts(cells, "set_id", BLOCK).join(sets, "set_id").repartition("cell", "part").sortWithinPartitions("cell", "part")
+    """The parts of the cells with the data of their sets, part after part. A set
+    with many copies goes to each of its cells once."""
+    return in_parts(cells, "set_id", BLOCK).join(sets.dropDuplicates(["set_id"]), "set_id").repartition("cell", "part").sortWithinPartitions("cell", "part")
 
 
 def set_links(documents: DataFrame, sets: DataFrame) -> DataFrame:
