@@ -36,10 +36,6 @@ class Layout:
     header_rows: tuple[int, ...] = ()
     offsets: tuple[int, ...] = ()
 
-    @property
-    def key_col_set(self) -> tuple[int, ...]:
-        return tuple(sorted(set(self.key_cols.values())))
-
 
 # The five report sheets and their positions.
 LIST = Layout("list", "Ordering Points", "facility", first_row=2,
@@ -63,11 +59,3 @@ DEFAULT_LAYOUTS: tuple[Layout, ...] = (LIST, PATIENTS, CONSUMPTION, STOCK, NATIO
 
 # Record fields every layout may fill; unused ones stay NULL.
 KEY_FIELDS = ("marker", "code", "name", "county", "drug", "pack_size")
-
-
-def by_name(layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> dict[str, Layout]:
-    return {lay.name: lay for lay in layouts}
-
-
-def target_sheet_names(layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> list[str]:
-    return [lay.sheet for lay in layouts]

@@ -81,20 +81,14 @@ def routed_sheets(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUT
     return sheet_extents(cells, layouts).join(F.broadcast(params), "sheet", "inner")
 
 
-def _small_side(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast hint after a row count proves the side small; otherwise the
-    join is shuffled (and adaptive execution splits skewed keys)."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
     """Cells of routed sheets that fall in a key, data or header region, tagged
     with their layout, region and (for key cells) field name. Not de-duplicated.
 
-    Regions are relative to the extent on the sheet's manifest row. The
-    routed sheets (one row per sheet) are broadcast after a count proves them
-    small; beyond that the join is shuffled and adaptive execution splits a
-    skewed sheet."""
+    Regions are relative to the extent on the sheet's manifest row. The join
+    with the routed sheets (one row per sheet) is a broadcast when their
+    measured size allows; otherwise it is shuffled and adaptive execution
+    splits a skewed sheet."""
     names = [lay.sheet for lay in layouts]
     row, col = F.col("row"), F.col("col")
     data_row = (row >= F.col("first_row")) & (row <= F.col("max_row") - 1)
@@ -109,7 +103,7 @@ def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS
             .where(F.col("sheet").isin(names) & ~F.col("kind").isin(list(MANIFEST_KINDS))
                    & (row >= 1) & (col >= 1))
             .drop("max_row", "max_col")
-            .join(_small_side(routed_sheets(cells, layouts)), SHEET, "inner")
+            .join(routed_sheets(cells, layouts), SHEET, "inner")
             .withColumn("region", region)
             .where(F.col("region").isNotNull())
             .withColumn("field", F.when(F.col("region") == "key", F.try_element_at(F.col("key_cols"), col)))

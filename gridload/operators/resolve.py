@@ -19,16 +19,6 @@ from pyspark.sql.window import Window
 from gridload.functions.text import drug_label
 from gridload.sources.tables import checkpointed
 
-# Dimensions up to this many rows are broadcast to the join; larger ones are
-# shuffled (sort-merge join). The check counts the rows, so the bound is real.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that `df` has at most `max_rows` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def drug_list(drugs: DataFrame, generics: DataFrame, formulations: DataFrame) -> DataFrame:
     """Drug id, display label and pack size for drugs with a generic and a
@@ -119,7 +109,7 @@ def absent_rows(records: DataFrame, existing: DataFrame, keys: list[str],
                 fold: tuple[str, ...] = ("period_month",)) -> DataFrame:
     """Records whose natural key the existing table does not hold. Columns in
     `fold` compare ignoring case; a NULL key part never matches."""
-    ex = existing.select(*[(F.upper(k) if k in fold else F.col(k)).alias(f"__e_{k}") for k in keys]).distinct()
+    ex = existing.select(*[(F.upper(k) if k in fold else F.col(k)).alias(f"__e_{k}") for k in keys])
     cond = None
     for k in keys:
         left = F.upper(F.col(k)) if k in fold else F.col(k)
@@ -146,6 +136,6 @@ def global_row_number(df: DataFrame, order: list[str], out: str = "rn") -> DataF
         "__pid",
         (F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__off"))
-    return (numbered.join(F.broadcast(offsets), "__pid")
+    return (numbered.join(offsets, "__pid")
             .withColumn(out, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__local")).cast("bigint"))
             .drop("__pid", "__local", "__off"))

@@ -7,10 +7,9 @@ kept header columns: the header axis is collected into one array per sheet
 sheet key, then exploded. Each record is then left-joined to the value cell
 at its position, so blank cells still give a record.
 
-The join has one header row per sheet key. The header arrays are broadcast
-after a count shows they are few; beyond that the join is shuffled and
-adaptive execution splits a skewed sheet (one huge consolidated upload)
-across tasks.
+The join has one header row per sheet key. Adaptive execution broadcasts the
+header arrays when their measured size allows; otherwise the join is shuffled
+and a skewed sheet (one huge consolidated upload) is split across tasks.
 """
 
 from __future__ import annotations
@@ -20,15 +19,10 @@ from pyspark.sql import functions as F
 
 from gridload.functions.text import clean_text
 from gridload.operators.grid import SHEET
-from gridload.operators.resolve import broadcast_if_small
 
 BLOCK_MEASURES = ("issue", "soh", "supplier", "received")
 POSITION = ["file", "modified", "sheet", "row", "col"]
 
-# Header arrays are broadcast for up to this many sheets (each array holds at
-# most one entry per column); beyond it the join is shuffled on the sheet key.
-HEADER_SHEETS_BROADCAST_MAX = 200_000
-
 
 def _header_arrays(axis: DataFrame, layouts: list[str]) -> DataFrame:
     return (axis.where(F.col("layout").isin(layouts))
@@ -38,7 +32,7 @@ def _header_arrays(axis: DataFrame, layouts: list[str]) -> DataFrame:
 
 def _pair(rows: DataFrame, axis: DataFrame, layouts: list[str]) -> DataFrame:
     kept = rows.where(F.col("layout").isin(layouts))
-    arrays = broadcast_if_small(_header_arrays(axis, layouts), HEADER_SHEETS_BROADCAST_MAX)
+    arrays = _header_arrays(axis, layouts)
     return (kept.join(arrays, SHEET, "inner")
             .select("*", F.explode("hdr").alias("h"))
             .drop("hdr")

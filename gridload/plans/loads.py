@@ -68,10 +68,9 @@ def upload_periods(cells: DataFrame) -> DataFrame:
 
 
 def with_period(df: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Attach each upload's period to its rows (one row per upload on the
-    small side, broadcast after a size check)."""
+    """Attach each upload's period to its rows."""
     per = uploads.select("file", "modified", *PERIOD)
-    return df.join(resolve.broadcast_if_small(per), ["file", "modified"], "left")
+    return df.join(per, ["file", "modified"], "left")
 
 
 def prepare(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS,
@@ -217,7 +216,7 @@ def load_facilities(prep: Prepared, facilities: DataFrame, counties: DataFrame,
            .withColumn("reason", F.lit("ambiguous_key")))
 
     subs = resolve.first_subcounty(counties, subcounties).select("county_id", "subcounty_id")
-    placed = winners.join(resolve.broadcast_if_small(subs), "county_id", "left")
+    placed = winners.join(subs, "county_id", "left")
     max_id = facilities.agg(F.max("id")).first()[0] or 0
     numbered = resolve.global_row_number(placed, ["file", "modified", "row"], "arrival")
     new = (numbered
@@ -284,17 +283,6 @@ PATIENT_COLS = ["total", "period_year", "period_month", "facility_id", "regimen_
 PATIENT_KEYS = ["period_year", "period_month", "facility_id", "regimen_id"]
 
 
-def load_patients(prep: Prepared, facilities: DataFrame, regimens: DataFrame,
-                  existing: DataFrame | None) -> LoadResult:
-    recs = resolve_patients(prep, facilities, regimens)
-    good = recs.where(F.col("reason").isNull())
-    rejects = to_rejects(recs.where(F.col("reason").isNotNull()), "patient",
-                         [F.col("facility_code"), F.col("regimen_code"), F.col("value_text"),
-                          F.col("period_month"), F.col("period_year")], F.col("col"))
-    return LoadResult(rows=_finish(good, PATIENT_KEYS, existing, PATIENT_COLS),
-                      rejects=rejects, records=good)
-
-
 def resolve_drug_records(prep: Prepared, layout: str, facilities: DataFrame,
                          drug_list: DataFrame) -> DataFrame:
     recs = drug_records(prep, layout)
@@ -320,19 +308,6 @@ DRUG_COLS = ["total", "period_year", "period_month", "facility_id", "drug_id"]
 DRUG_KEYS = ["period_year", "period_month", "facility_id", "drug_id"]
 
 
-def load_drug_matrix(prep: Prepared, layout: str, facilities: DataFrame, drug_list: DataFrame,
-                     existing: DataFrame | None) -> LoadResult:
-    """Consumption (layout `consumption`) or stock on hand (layout `stock`)."""
-    recs = resolve_drug_records(prep, layout, facilities, drug_list)
-    good = recs.where(F.col("reason").isNull())
-    target = "consumption" if layout == "consumption" else "stock"
-    rejects = to_rejects(recs.where(F.col("reason").isNotNull()), target,
-                         [F.col("facility_code"), F.col("drug"), F.col("pack_size"),
-                          F.col("period_year"), F.col("period_month"), F.col("value_text")],
-                         F.col("col"))
-    return LoadResult(rows=_finish(good, DRUG_KEYS, existing, DRUG_COLS), rejects=rejects, records=good)
-
-
 NATIONAL_COLS = ["issue_total", "soh_total", "supplier_total", "received_total",
                  "period_year", "period_month", "drug_id"]
 NATIONAL_KEYS = ["period_year", "period_month", "drug_id"]
@@ -360,14 +335,3 @@ def resolve_national(prep: Prepared, drug_list: DataFrame) -> DataFrame:
                           "drug_id")
     return recs.withColumn("reason", F.coalesce(
         F.col("reason"), F.when(F.col("drug_id_matches") > 1, F.lit("ambiguous_key"))))
-
-
-def load_national(prep: Prepared, drug_list: DataFrame, existing: DataFrame | None) -> LoadResult:
-    recs = resolve_national(prep, drug_list)
-    good = recs.where(F.col("reason").isNull())
-    rejects = to_rejects(recs.where(F.col("reason").isNotNull()), "national",
-                         [F.col("drug"), F.col("pack_size"), F.col("period_year"),
-                          F.col("period_month"), F.col("issue_text"), F.col("soh_text"),
-                          F.col("supplier_text"), F.col("received_text")], F.col("col"))
-    return LoadResult(rows=_finish(good, NATIONAL_KEYS, existing, NATIONAL_COLS),
-                      rejects=rejects, records=good)
