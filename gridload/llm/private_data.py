@@ -1,7 +1,7 @@
 """Personal data in text, and the words that give it away.
 
-Addresses, card numbers and phone numbers are found by form. Words near them
-can reveal them as well: when a word occurs almost only together with a
+Addresses, card numbers and phone numbers are found by form. Words in the same
+text can reveal them as well: when a word occurs almost only together with a
 protected value, a reader who sees the word can tell the value. The corpus
 tells how strongly. For a value v and a word w, both counted in documents out
 of N, the information that w gives about v is
@@ -10,7 +10,8 @@ of N, the information that w gives about v is
 
 and knowing v itself is worth log(N / n(v)). A word that gives at least the
 share `threshold` of that, with at least `support` documents to show it, is
-disclosing. Disclosing words are generalised to [TERM] and the values removed.
+disclosing. Disclosing words are generalised to [TERM], wherever they stand in a
+text that holds the value, and the values removed.
 
 Defined cases: a NULL text is empty and has no spans; every row gives one row,
 repeated rows included; an empty table gives an empty result. Only doc_id and
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridload.llm.spans import Kind, labelled, redacted, with_spans, written
+from gridload.llm.spans import SPAN, Kind, labelled, redacted, with_spans, written
 from gridload.sources.tables import checkpointed
 
 
@@ -59,8 +60,6 @@ NAMES = [k.name for k in VALUES]
 
 # A word of letters, perhaps with closing punctuation after it.
 WORD = r"(?<![^\x20\x09-\x0D])\p{L}[\p{L}'-]*+(?=[.,;:!?)]*+(?:[\x20\x09-\x0D]|$))"
-# Characters on either side of a value in which words count as its context.
-REACH = 120
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -71,33 +70,51 @@ def _key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.crc32(F.encode(text, "UTF-8")).alias("crc"))
 
 
-def _mentions(found: DataFrame) -> DataFrame:
-    """One row per document, value and word near it, with the word's position."""
+def _word(text: Column) -> Column:
+    return F.xxhash64(F.lower(text))
+
+
+def _holders(found: DataFrame) -> DataFrame:
+    """Every text that holds a value, once: its key, values and words."""
     def identified(kind: str) -> Column:
         same = F.lower if kind in ("email", "ip") else _digits
-        return F.transform(kind, lambda s: F.struct(F.xxhash64(F.lit(kind), same(s["value"])).alias("value"), s["start"].alias("start"), s["end"].alias("end")))
+        return F.transform(kind, lambda s: F.xxhash64(F.lit(kind), same(s["value"])))
 
-    values = F.concat(*(identified(k) for k in NAMES))
-    near = (
+    words = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), _word)
+    return (
         found.where(F.col("text").rlike("[0-9@]"))
-        .select(_key(F.col("text")).alias("key"), "text", F.monotonically_increasing_id().alias("row"), F.explode(values).alias("v"))
-        .withColumn("from", F.greatest(F.col("v.start") - REACH, F.lit(0)))
-        .withColumn("context", F.substring("text", F.col("from") + 1, F.col("v.end") + REACH - F.col("from")))
-        .select("key", "row", "v.value", "from", "context", (F.col("from") + F.length("context") < F.length("text")).alias("cut"))
+        .select(_key(F.col("text")).alias("key"), F.array_distinct(F.concat(*(identified(k) for k in NAMES))).alias("values"), F.array_distinct(words).alias("words"))
+        .where(F.size("values") > 0)
+        .dropDuplicates(["key"])
     )
-    words = with_spans(near, "context", [Kind("words", WORD)])
-    # A word at a cut edge of the context may be part of a longer one.
-    return words.select("key", "row", "value", "from", F.length("context").alias("size"), "cut", F.explode("words").alias("w")).where(
-        ((F.col("from") == 0) | (F.col("w.start") > 0)) & (~F.col("cut") | (F.col("w.end") < F.col("size")))
-    ).select("key", "row", "value", F.lower("w.value").alias("word"), (F.col("from") + F.col("w.start")).alias("start"), (F.col("from") + F.col("w.end")).alias("end"))
 
 
-def disclosing_words(texts: DataFrame, mentions: DataFrame, threshold: float, support: int) -> DataFrame:
+def _pairs(holders: DataFrame) -> DataFrame:
+    """Every value with every word of each text that holds it."""
+    return holders.select("key", "words", F.explode("values").alias("value")).select("key", "value", F.explode("words").alias("word"))
+
+
+def _marked(text: Column, terms: Column) -> Column:
+    """Spans of the words of the text that are among the terms."""
+    def add(done: Column, step: Column) -> Column:
+        start = done["at"] + F.length(step["gap"])
+        end = start + F.length(step["word"])
+        span = F.array(F.struct(start.alias("start"), end.alias("end"), F.lower(step["word"]).alias("value")))
+        hit = F.array_contains(terms, _word(step["word"]))
+        return F.struct(end.alias("at"), F.when(hit, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    steps = F.zip_with(F.slice(F.split(text, WORD, -1), 1, F.size(words)), words, lambda g, w: F.struct(g.alias("gap"), w.alias("word")))
+    none = F.array().cast(SPAN)
+    return F.when(terms.isNull(), none).otherwise(F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"]))
+
+
+def disclosing_words(texts: DataFrame, holders: DataFrame, threshold: float, support: int) -> DataFrame:
     """Pairs of value and word in which the word discloses the value."""
-    pairs = mentions.groupBy("value", "word").agg(F.count_distinct("row").alias("both")).where(F.col("both") >= support)
-    values = mentions.groupBy("value").agg(F.count_distinct("row").alias("with_value")).where(F.col("with_value") >= support)
+    pairs = _pairs(holders).groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= support)
+    values = holders.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
     pieces = F.array_distinct(F.split(F.lower("text"), r"[.,;:!?)]*+[\x20\x09-\x0D]++|[.,;:!?)]++$"))
-    words = texts.select(F.explode(pieces).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    words = texts.select(F.explode(pieces).alias("word")).select(F.xxhash64("word").alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     total = texts.agg(F.count("*").alias("total"))
     gain = F.log(F.col("total") * F.col("both") / (F.col("with_value") * F.col("with_word")))
     worth = F.log(F.col("total") / F.col("with_value"))
@@ -112,17 +129,15 @@ def disclosing_words(texts: DataFrame, mentions: DataFrame, threshold: float, su
 
 def find_private_data(documents: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
     """One row per document with its text and its spans: email, ip, card, phone
-    and term, the disclosing words near a value."""
+    and term, the words that disclose one of its values."""
     texts = _texts(documents)
     found = with_spans(texts, "text", VALUES)
-    mentions = checkpointed(_mentions(found))
+    holders = checkpointed(_holders(found))
     terms = (
-        mentions.join(disclosing_words(texts, mentions, threshold, support), ["value", "word"])
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("word").alias("value")))).alias("term"))
+        _pairs(holders).join(disclosing_words(texts, holders, threshold, support), ["value", "word"])
+        .groupBy("key").agg(F.collect_set("word").alias("terms"))
     )
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-    return found.withColumn("key", _key(F.col("text"))).join(terms, "key", "left").withColumn("term", F.coalesce("term", none)).drop("key")
+    return found.withColumn("key", _key(F.col("text"))).join(terms, "key", "left").withColumn("term", _marked(F.col("text"), F.col("terms"))).drop("key", "terms")
 
 
 def redact_private_data(documents: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
