@@ -3,15 +3,17 @@
 Addresses, card numbers and phone numbers are found by form. Words in the same
 text can reveal them as well: when a word occurs almost only together with a
 protected value, a reader who sees the word can tell the value. The corpus
-tells how strongly. For a value v and a word w, both counted in documents out
-of N, the information that w gives about v is
+tells how strongly. For a value v and a word w, both counted in distinct texts
+out of N, the share of v among the texts with w is estimated as
 
-    log(N * n(v, w) / (n(v) * n(w)))        (pointwise mutual information)
+    p(v | w) = (n(v, w) + smoothing * p(v)) / (n(w) + smoothing),  p(v) = n(v) / N
 
-and knowing v itself is worth log(N / n(v)). A word that gives at least the
-share `threshold` of that, with at least `support` documents to show it, is
-disclosing. Disclosing words are generalised to [TERM], wherever they stand in a
-text that holds the value, and the values removed.
+so that a word seen once or twice counts for a little less than one seen often.
+The word gives the information log(p(v | w) / p(v)) about v (pointwise mutual
+information), and knowing v itself is worth log(1 / p(v)). A word that gives at
+least the share `threshold` of that is disclosing, also for a value found in
+one text only. Disclosing words are generalised to [TERM], wherever they stand
+in a text that holds the value, and the values removed.
 
 Defined cases: a NULL text is empty and has no spans; every row gives one row,
 repeated rows included; an empty table gives an empty result. Only doc_id and
@@ -58,6 +60,10 @@ VALUES = [
 ]
 NAMES = [k.name for k in VALUES]
 
+# Texts without a link between word and value that each word is taken to have
+# been seen in besides its own.
+SMOOTHING = 0.25
+
 # A word of letters, perhaps with closing punctuation after it.
 WORD = r"(?<![^\x20\x09-\x0D])\p{L}[\p{L}'-]*+(?=[.,;:!?)]*+(?:[\x20\x09-\x0D]|$))"
 
@@ -109,42 +115,47 @@ def _marked(text: Column, terms: Column) -> Column:
     return F.when(terms.isNull(), none).otherwise(F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"]))
 
 
-def disclosing_words(texts: DataFrame, holders: DataFrame, threshold: float, support: int) -> DataFrame:
+def disclosing_words(texts: DataFrame, holders: DataFrame, threshold: float, smoothing: float) -> DataFrame:
     """Pairs of value and word in which the word discloses the value."""
-    pairs = _pairs(holders).groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= support)
+    pairs = _pairs(holders).groupBy("value", "word").agg(F.count("*").alias("both"))
     values = holders.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
     pieces = F.array_distinct(F.split(F.lower("text"), r"[.,;:!?)]*+[\x20\x09-\x0D]++|[.,;:!?)]++$"))
-    words = texts.select(F.explode(pieces).alias("word")).select(F.xxhash64("word").alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    total = texts.agg(F.count("*").alias("total"))
-    gain = F.log(F.col("total") * F.col("both") / (F.col("with_value") * F.col("with_word")))
-    worth = F.log(F.col("total") / F.col("with_value"))
+    distinct = texts.select("text").distinct()
+    words = distinct.select(F.explode(pieces).alias("word")).select(F.xxhash64("word").alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    total = texts.select(_key(F.col("text")).alias("key")).distinct().agg(F.count("*").alias("total"))
+    share = F.col("with_value") / F.col("total")
+    given = (F.col("both") + smoothing * share) / (F.col("with_word") + smoothing)
     return (
         pairs.join(values, "value")
         .join(words, "word")
         .crossJoin(F.broadcast(total))
-        .where((worth > 0) & (gain >= worth * threshold))
+        .where((share < 1) & (F.log(given / share) >= -F.log(share) * threshold))
         .select("value", "word")
     )
 
 
-def find_private_data(documents: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
+def find_private_data(documents: DataFrame, threshold: float = 0.9, smoothing: float = SMOOTHING) -> DataFrame:
     """One row per document with its text and its spans: email, ip, card, phone
     and term, the words that disclose one of its values."""
     texts = _texts(documents)
     found = with_spans(texts, "text", VALUES)
     holders = checkpointed(_holders(found))
     terms = (
-        _pairs(holders).join(disclosing_words(texts, holders, threshold, support), ["value", "word"])
+        _pairs(holders).join(disclosing_words(texts, holders, threshold, smoothing), ["value", "word"])
         .groupBy("key").agg(F.collect_set("word").alias("terms"))
     )
-    return found.withColumn("key", _key(F.col("text"))).join(terms, "key", "left").withColumn("term", _marked(F.col("text"), F.col("terms"))).drop("key", "terms")
+    # Only texts with values can have terms; the others needn't be moved for the join.
+    holds = F.greatest(*(F.size(k) for k in NAMES)) > 0
+    joined = found.where(holds).withColumn("key", _key(F.col("text"))).join(terms, "key", "left")
+    marked = joined.withColumn("term", _marked(F.col("text"), F.col("terms"))).drop("key", "terms")
+    return marked.unionByName(found.where(~holds).withColumn("term", F.array().cast(SPAN)))
 
 
-def redact_private_data(documents: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
+def redact_private_data(documents: DataFrame, threshold: float = 0.9, smoothing: float = SMOOTHING) -> DataFrame:
     """Documents as doc_id and text, values and disclosing words replaced by
     their kind."""
     labels = F.concat(*(labelled(k) for k in [*NAMES, "term"]))
-    return find_private_data(documents, threshold, support).select("doc_id", redacted(F.col("text"), labels).alias("text"))
+    return find_private_data(documents, threshold, smoothing).select("doc_id", redacted(F.col("text"), labels).alias("text"))
 
 
 def private_data_report(documents: DataFrame) -> DataFrame:
