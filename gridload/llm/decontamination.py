@@ -8,7 +8,7 @@ RADIUS // 8 bits, so none is missed. The weighted similarity of the shingle
 sets then decides. Shingles that many items share weigh less.
 
 A window without any shingle of the benchmark has a similarity of 0 and is
-passed over.
+passed over. A document shorter than an item is one window as a whole.
 
 Defined cases: NULL and empty texts have no windows; items of fewer than 5
 words are too common to be found and are left out; repeated rows and items are
@@ -48,8 +48,8 @@ def fingerprints(sums: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Items of one pass: ids, sizes in words, shingles, fingerprints, and all
-    shingles with their weights."""
+    """Items of one pass: ids, sizes in words, shingles, fingerprints, all
+    shingles with their weights, and the items that hold each shingle."""
 
     ids: list
     sizes: np.ndarray
@@ -58,6 +58,9 @@ class Items:
     known: np.ndarray
     weights: np.ndarray
     other: float
+    entries: np.ndarray
+    owners: np.ndarray
+    totals: np.ndarray
 
     @classmethod
     def of(cls, ids: list, texts: pa.Array) -> Items:
@@ -66,9 +69,15 @@ class Items:
         runs = [shingles(words[bounds[i] : bounds[i + 1]]) for i in long]
         sets = [np.unique(r) for r in runs]
         known, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-        self = cls([ids[i] for i in long], np.diff(bounds)[long], sets, np.zeros((0, 8), np.uint8), known, np.log1p(len(ids) / n), np.log1p(len(ids)))
+        entries, owners = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        order = np.argsort(entries, kind="stable")
+        self = cls(
+            [ids[i] for i in long], np.diff(bounds)[long], sets, np.zeros((0, 8), np.uint8), known, np.log1p(len(ids) / n), np.log1p(len(ids)),
+            entries[order], owners[order], np.zeros(0),
+        )
         if runs:
             self.prints = np.concatenate([fingerprints((sign_bits(r) * self.weigh(r)[:, None]).sum(0, keepdims=True)) for r in runs])
+            self.totals = np.array([self.weigh(s).sum() for s in sets])
         return self
 
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
@@ -88,6 +97,18 @@ class Items:
         both = self.weigh(np.intersect1d(window, self.sets[item], assume_unique=True)).sum()
         return float(both / (self.weigh(window).sum() + self.weigh(self.sets[item]).sum() - both))
 
+    def longer(self, runs: np.ndarray, size: int) -> Iterator[tuple[int, int, float]]:
+        """Items of more words than the text that are similar to all of it."""
+        mine = np.unique(runs)
+        weights = self.weigh(mine)
+        first = np.searchsorted(self.entries, mine)
+        n = np.searchsorted(self.entries, mine, side="right") - first
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        both = np.bincount(self.owners[at], np.repeat(weights, n), len(self.ids))
+        similarity = both / (weights.sum() + self.totals - both)
+        for item in np.flatnonzero((self.sizes > size) & (similarity >= SIMILARITY)):
+            yield int(item), 0, float(similarity[item])
+
     def matches(self, words: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Item, first word and similarity of the best window for each item."""
         if len(words) < LENGTH:
@@ -96,6 +117,7 @@ class Items:
         hits = self.hits(runs)
         if not len(hits):
             return
+        yield from self.longer(runs, len(words))
         for size in np.unique(self.sizes[self.sizes <= len(words)]):
             n = size - LENGTH + 1
             # Every window that holds a hit.
@@ -131,7 +153,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 words, bounds = word_hashes(pc.utf8_lower(batch.column("text")))
                 hits = items.hits(shingles(words)) if len(words) >= LENGTH else []
                 rows = [
-                    (i, items.ids[item], first, int(items.sizes[item]), similarity)
+                    (i, items.ids[item], first, int(min(items.sizes[item], bounds[i + 1] - bounds[i])), similarity)
                     for i in np.unique(np.searchsorted(bounds, hits, side="right") - 1).tolist()
                     for item, first, similarity in items.matches(words[bounds[i] : bounds[i + 1]])
                 ]
