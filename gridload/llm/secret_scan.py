@@ -13,6 +13,9 @@ columns of the input other than doc_id and text are not used.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +29,20 @@ KNOWN = [
     Kind("hex", r"(?<![0-9a-f])[0-9a-f]{32,}+"),
 ]
 
-WINDOW = 20
-# Character classes with the bits per character that a window must reach.
-CLASSES = {r"[0-9a-fA-F]": 3.0, r"[A-Za-z0-9+/_-]": 3.9}
+# Window lengths. A string is measured with the longest one that fits into it.
+SHORT, WINDOW = 16, 20
+# Character classes, what a run must hold besides, and the bits per character
+# that a window of each length must reach: 99 of 100 random strings do, of 16
+# characters for the first class, 32 for the next two, as base32 has them, and
+# 62 for the fourth. Strings that lack a kind of character need more, as words
+# joined by hyphens come close.
+CLASSES = [
+    (r"[0-9a-fA-F]", [], {SHORT: 2.65, WINDOW: 2.9}),
+    (r"[A-Z0-9]", ["[A-Z]", "[0-9]"], {SHORT: 3.07, WINDOW: 3.34}),
+    (r"[a-z0-9]", ["[a-z]", "[0-9]"], {SHORT: 3.07, WINDOW: 3.34}),
+    (r"[A-Za-z0-9+/_-]", ["[A-Z]", "[a-z]", "[0-9]"], {SHORT: 3.32, WINDOW: 3.64}),
+    (r"[A-Za-z0-9+/_-]", [], {WINDOW: 3.9}),
+]
 # Strings that look random and aren't secret: identifiers, placeholders, alphabets.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$",
@@ -45,9 +59,9 @@ def _term(n: Column) -> Column:
 
 def window_entropy(value: Column) -> Column:
     """Highest Shannon entropy of any window of the string, in bits per
-    character; NULL for a string shorter than the window."""
+    character; NULL for a string shorter than the shortest window."""
 
-    window = WINDOW
+    window = F.when(F.length(value) >= WINDOW, WINDOW).otherwise(SHORT)
 
     def count(chars: Column, at: Column, c: Column) -> Column:
         return F.size(F.filter(F.slice(chars, at, window), lambda x: x == c))
@@ -66,23 +80,28 @@ def window_entropy(value: Column) -> Column:
 
         start = F.transform(F.array(total), lambda x: F.struct(x.alias("now"), x.alias("least")))[0]
         steps = F.when(F.size(chars) > window, F.sequence(F.lit(1), F.size(chars) - window)).otherwise(F.array().cast("array<int>"))
-        return F.aggregate(steps, start, step, lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+        return F.aggregate(steps, start, step, lambda s: F.log2(window.cast("double")) - s["least"] / window)
 
     whole = F.array(F.split(value, ""))
-    return F.when(F.length(value) >= window, F.transform(whole, slide)[0])
+    return F.when(F.length(value) >= SHORT, F.transform(whole, slide)[0])
 
 
 def looks_random(value: Column) -> Column:
     """Whether some run of a character class reaches the class's entropy."""
-    hits = [
-        F.array_max(F.transform(F.regexp_extract_all(value, F.lit(f"{chars}{{{WINDOW},}}+"), F.lit(0)), window_entropy)) >= bits
-        for chars, bits in CLASSES.items()
-    ]
+
+    def hit(chars: str, needs: list[str], bits: dict[int, float]) -> Column:
+        def reaches(run: Column) -> Column:
+            enough = window_entropy(run) >= F.when(F.length(run) >= WINDOW, bits[WINDOW]).otherwise(bits.get(SHORT))
+            return F.when(reduce(and_, (run.rlike(p) for p in needs), F.lit(True)), enough).otherwise(F.lit(False))
+
+        return F.exists(F.regexp_extract_all(value, F.lit(f"{chars}{{{min(bits)},}}+"), F.lit(0)), reaches)
+
+    hits = [hit(*c) for c in CLASSES]
     allowed = [value.rlike(p) for p in ALLOWED]
     return F.when(F.greatest(*allowed), F.lit(False)).otherwise(F.coalesce(F.greatest(*hits), F.lit(False)))
 
 
-RANDOM = Kind("entropy", rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{WINDOW},}}+", looks_random)
+RANDOM = Kind("entropy", rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{SHORT},}}+", looks_random)
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
