@@ -60,8 +60,7 @@ VALUES = [
 ]
 NAMES = [k.name for k in VALUES]
 
-# Texts without a link between word and value that each word is taken to have
-# been seen in besides its own.
+# Weight, in texts, of the assumption that a word tells nothing about a value.
 SMOOTHING = 0.25
 
 # A word of letters, perhaps with closing punctuation after it.
