@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridload.llm import (
     class_model,
     decontamination,
+    importance,
     jaccard_join,
     language_crf,
     line_cleaning,
@@ -15,6 +16,8 @@ from gridload.llm import (
     private_data,
     secret_scan,
     sharding,
+    web_archive,
+    whitening,
     word_bpe,
 )
 
@@ -77,3 +80,18 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document and whether it stays."""
     return line_cleaning.quality_report(documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The embeddings as uncorrelated components of unit variance."""
+    return whitening.whitening_report(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The captures in web archives written from all pages."""
+    return web_archive.archive_report(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the tenth drawn by it."""
+    return importance.importance_report(documents(spark, tables_dir), benchmark(spark, tables_dir))
