@@ -143,24 +143,43 @@ def month_name(number: Column | str) -> Column:
     return F.element_at(F.array(*[F.lit(m) for m in MONTHS]), _col(number).cast("int"))
 
 
-def coerce_measure(text: Column | str) -> Column:
-    """Convert a measure text to a 32-bit integer.
+def _rounded(number: Column) -> Column:
+    """A number text rounded half away from zero; NULL if it has too many digits."""
+    # The first decimal alone decides, however many follow.
+    whole = F.regexp_extract(number, r"^[+-]?([0-9]*)", 1)
+    up = F.regexp_extract(number, r"^[^.]*\.([0-9])", 1) >= "5"
+    size = F.when(whole == "", 0).otherwise(whole.try_cast("decimal(38,0)")) + up.cast("int")
+    plain = F.when(number.startswith("-"), -size).otherwise(size)
+    return F.when(number.rlike("[eE]"), F.round(F.coalesce(number.try_cast("decimal(38,20)"), number.try_cast("decimal(38,18)")), 0)).otherwise(plain).cast("decimal(38,0)")
+
+
+def coerce_measure(text: Column | str, bits: int = 32) -> Column:
+    """Convert a measure text to an integer of 32 or 64 bits.
 
     Returns a struct (value, ok). A number (see NUMBER_PATTERN, after trimming)
-    is rounded half away from zero and is ok when it fits in 32 bits; blanks,
+    is rounded half away from zero and is ok when it fits; blanks,
     words, separators, error codes and out-of-range numbers give (NULL, false).
     """
     t = trim_ws(_col(text))
-    is_number = t.rlike(NUMBER_PATTERN)
-    # The first decimal alone decides, however many follow.
-    whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
-    up = F.regexp_extract(t, r"^[^.]*\.([0-9])", 1) >= "5"
-    size = F.when(whole == "", 0).otherwise(whole.try_cast("decimal(38,0)")) + up.cast("int")
-    plain = F.when(t.startswith("-"), -size).otherwise(size)
-    rounded = F.when(t.rlike("[eE]"), F.round(t.try_cast("decimal(38,20)"), 0)).otherwise(plain).cast("decimal(38,0)")
-    in_range = rounded.between(F.lit(INT_MIN), F.lit(INT_MAX))
-    ok = F.coalesce(is_number & in_range, F.lit(False))
-    return F.struct(F.when(ok, rounded.try_cast("int")).alias("value"), ok.alias("ok"))
+    rounded = _rounded(t)
+    ends = F.lit(-(1 << bits - 1)), F.lit((1 << bits - 1) - 1)
+    ok = F.coalesce(t.rlike(NUMBER_PATTERN) & rounded.between(*ends), F.lit(False))
+    return F.struct(F.when(ok, rounded.try_cast("int" if bits == 32 else "bigint")).alias("value"), ok.alias("ok"))
+
+
+def leading_measure(text: Column | str) -> Column:
+    """The 32-bit integer that a text starts with, in the form of `coerce_measure`.
+
+    Takes the longest start that is a number, after leading white space, rounds it
+    and moves it to the nearer end of the range if it lies outside. A text without
+    one, or a blank, gives 0; every value is ok.
+    """
+    t = F.ltrim(_col(text), F.lit(WHITE_SPACE))
+    start = F.coalesce(F.regexp_extract(t, "^(?:" + NUMBER_PATTERN.strip("^$") + ")", 0), F.lit(""))
+    end = F.when(start.startswith("-"), F.lit(INT_MIN)).otherwise(F.lit(INT_MAX))
+    tiny = start.rlike("[eE]-") & _rounded(start).isNull()
+    value = F.coalesce(F.least(F.greatest(_rounded(start), F.lit(INT_MIN)), F.lit(INT_MAX)), end)
+    return F.struct(F.when((start == "") | tiny, 0).otherwise(value).cast("int").alias("value"), F.lit(True).alias("ok"))
 
 
 def drug_label(name: Column | str, abbreviation: Column | str,

@@ -5,11 +5,11 @@ layouts, cut each sheet's data region relative to its own extent, gather the
 key fields and values of every data row, decide which rows are read, and read
 the header of every value column.
 
-Scale notes. The sheet-name filter is pushed to the Parquet scan. Regions are
-relative to each sheet's manifest extent, joined on the sheet key with one row
-per sheet on the small side. Sheet rows are built with one shuffle keyed by
-(file, modified, sheet, row): a whole sheet never lands in one task, only one
-row, whose width Excel caps at 16,384 columns.
+Scale notes. The sheet-name filter is pushed to the Parquet scan. Sheets are cut
+into blocks of 256 rows, and whatever belongs to a sheet as a whole (its extent,
+its layout, its headers) is joined to its cells by block. So one huge sheet spreads
+over many tasks, however the join is carried out. Sheet rows are built from key
+cells only.
 """
 
 from __future__ import annotations
@@ -28,6 +28,18 @@ CELL_KINDS = ("number", "string", "bool", "date", "error")
 UPLOAD = ["file", "modified"]
 SHEET = ["file", "modified", "sheet"]
 ROW = ["file", "modified", "sheet", "row"]
+BLOCK = ["file", "modified", "sheet", "block"]
+BLOCK_BITS = 8  # a block holds 2^8 sheet rows
+
+
+def block_of(row: Column | str) -> Column:
+    return F.shiftright(row, BLOCK_BITS)
+
+
+def per_block(sheets: DataFrame) -> DataFrame:
+    """A row per block for rows that hold a sheet's max_row."""
+    last = block_of(F.greatest(F.coalesce("max_row", F.lit(0)), F.lit(0)))
+    return sheets.withColumn("block", F.explode(F.sequence(F.lit(0), last)))
 
 
 def _case(pairs: list[tuple[Column, Column]]) -> Column:
@@ -61,6 +73,8 @@ def layout_table(spark, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFr
             F.lit(lay.first_row).alias("first_row"),
             F.lit(lay.first_col).cast("int").alias("first_col"),
             F.lit(lay.skip_last_cols).alias("skip_last_cols"),
+            F.lit(lay.skip_last_rows).alias("skip_last_rows"),
+            F.array(*map(F.lit, lay.offsets)).cast("array<int>").alias("offsets"),
             keys.cast("map<int,string>").alias("key_cols"),
             F.array(*[F.lit(r) for r in lay.header_rows]).cast("array<int>").alias("header_rows"))
     return spark.range(1).select(F.inline(F.array(*[entry(lay) for lay in layouts])))
@@ -85,13 +99,10 @@ def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS
     """Cells of routed sheets that fall in a key, data or header region, tagged
     with their layout, region and (for key cells) field name. Not de-duplicated.
 
-    Regions are relative to the extent on the sheet's manifest row. The join
-    with the routed sheets (one row per sheet) is a broadcast when their
-    measured size allows; otherwise it is shuffled and adaptive execution
-    splits a skewed sheet."""
+    Regions are relative to the extent on the sheet's manifest row."""
     names = [lay.sheet for lay in layouts]
     row, col = F.col("row"), F.col("col")
-    data_row = (row >= F.col("first_row")) & (row <= F.col("max_row") - 1)
+    data_row = (row >= F.col("first_row")) & (row <= F.col("max_row") - F.col("skip_last_rows"))
     value_col = (F.col("first_col").isNotNull() & (col >= F.col("first_col"))
                  & (col <= F.col("max_col") - F.col("skip_last_cols")))
     key_col = F.map_contains_key(F.col("key_cols"), col)
@@ -103,11 +114,12 @@ def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS
             .where(F.col("sheet").isin(names) & ~F.col("kind").isin(list(MANIFEST_KINDS))
                    & (row >= 1) & (col >= 1))
             .drop("max_row", "max_col")
-            .join(routed_sheets(cells, layouts), SHEET, "inner")
+            .withColumn("block", block_of("row"))
+            .join(per_block(routed_sheets(cells, layouts)), BLOCK, "inner")
             .withColumn("region", region)
             .where(F.col("region").isNotNull())
             .withColumn("field", F.when(F.col("region") == "key", F.try_element_at(F.col("key_cols"), col)))
-            .drop("first_row", "first_col", "skip_last_cols", "key_cols"))
+            .drop("first_row", "first_col", "skip_last_cols", "skip_last_rows", "key_cols"))
 
 
 def data_region(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
@@ -132,24 +144,20 @@ def rows_of_region(region: DataFrame) -> DataFrame:
     cells stay in the long table (`cell_values`) and are joined to records
     by position, so no row is ever collected into one value.
     """
-    keys = (region.where(F.col("region") == "key")
-            .select(*ROW, "col", "field", "kind", "text", "layout", "max_row", "max_col")
-            .distinct())
+    keys = region.where(F.col("region") == "key")
     fields = [F.max(F.when(F.col("field") == f, F.col("text"))).alias(f) for f in KEY_FIELDS]
-    return (keys.groupBy(*ROW)
-            .agg(F.first("layout").alias("layout"),
-                 F.max("max_row").alias("max_row"),
-                 F.max("max_col").alias("max_col"),
-                 *fields,
-                 F.max(F.when(F.col("field") == "marker", F.col("kind"))).alias("marker_kind"))
+    return (keys.groupBy(*ROW, "block", "layout", "max_row", "max_col")
+            .agg(*fields, F.max(F.when(F.col("field") == "marker", F.col("kind"))).alias("marker_kind"))
             .withColumn("has_key", F.lit(True)))
 
 
 def cell_values(region: DataFrame) -> DataFrame:
     """Value cells of data rows, one row per position: rows equal in their
-    position are copies, so a hash distinct collapses them."""
+    position are copies, so a hash distinct collapses them. They are dealt by
+    position first, which the join to records by position then uses again."""
     return (region.where(F.col("region") == "data")
             .select(*ROW, "col", F.col("kind").alias("value_kind"), F.col("text").alias("value_text"))
+            .repartition(*ROW, "col")
             .distinct())
 
 
@@ -207,9 +215,8 @@ def axis_of_region(region: DataFrame) -> DataFrame:
     second = F.try_element_at(F.col("header_rows"), F.lit(2))
     grouped = (hdr
                .withColumn("h", F.when(F.col("row") == first, 1).when(F.col("row") == second, 2))
-               .groupBy(*SHEET, "col")
-               .agg(F.first("layout").alias("layout"),
-                    F.min(F.when(F.col("h") == 1, F.col("text"))).alias("h1"),
+               .groupBy(*SHEET, "col", "layout", "max_row", "offsets")
+               .agg(F.min(F.when(F.col("h") == 1, F.col("text"))).alias("h1"),
                     F.min(F.when(F.col("h") == 2, F.col("text"))).alias("h2")))
     lay_col = F.col("layout")
     label = (F.when(lay_col == "patients", clean_text("h1", "code"))
@@ -221,7 +228,7 @@ def axis_of_region(region: DataFrame) -> DataFrame:
                    & ~F.col("label").isin("", "None") & ~F.col("pack_size").isin("", "None"))
             .otherwise(F.col("label").isNotNull() & (F.col("label") != "None")))
     return (grouped
-            .select(*SHEET, "col", "layout", label.alias("label"), pack.alias("pack_size"))
+            .select(*SHEET, "col", "layout", "max_row", "offsets", label.alias("label"), pack.alias("pack_size"))
             .where(F.coalesce(keep, F.lit(False))))
 
 

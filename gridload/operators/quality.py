@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridload.functions.text import base_name, file_period, month_number
+from gridload.functions.text import base_name, coerce_measure, file_period, month_number
 from gridload.layouts import DEFAULT_LAYOUTS, Layout
-from gridload.operators.grid import CELL_KINDS, MANIFEST_KINDS
+from gridload.operators.grid import BLOCK, CELL_KINDS, MANIFEST_KINDS, SHEET, block_of, per_block, routed_sheets
 
 CELL_COLS = ["file", "modified", "sheet", "row", "col", "kind", "text", "max_row", "max_col"]
 POSITION = ["file", "modified", "sheet", "row", "col"]
@@ -199,3 +199,31 @@ def dimension_orphans(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def check_sheet_totals(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+    """Printed totals of cross-tabs that differ from the sum of their figures.
+
+    The last row totals the value columns and the last column the data rows. Every
+    figure counts for its row and its column in one grouping, to which the printed
+    totals belong too. `n_missing` counts covered positions without a figure."""
+    tabs = tuple(lay for lay in layouts if lay.name in ("patients", "consumption", "stock"))
+    n_rows = F.col("max_row") - F.col("skip_last_rows") - F.col("first_row") + 1
+    n_cols = F.col("max_col") - F.col("skip_last_cols") - F.col("first_col") + 1
+    in_rows = (F.col("row") >= F.col("first_row")) & (F.col("row") < F.col("first_row") + n_rows)
+    in_cols = (F.col("col") >= F.col("first_col")) & (F.col("col") < F.col("first_col") + n_cols)
+    last_row, last_col = F.col("row") == F.col("max_row"), F.col("col") == F.col("max_col")
+    placed = (cells.where(F.col("sheet").isin([lay.sheet for lay in tabs]) & ~F.col("kind").isin(list(MANIFEST_KINDS)))
+              .select(*SHEET, "row", "col", "text").distinct()
+              .withColumn("block", block_of("row"))
+              .join(per_block(routed_sheets(cells, tabs)), BLOCK))
+    figure, total = coerce_measure("text")["value"], coerce_measure("text", 64)["value"]
+    down = F.struct(F.col("max_row").alias("row"), "col", n_rows.alias("covered"))
+    across = F.struct("row", F.col("max_col").alias("col"), n_cols.alias("covered"))
+    sums = (placed.where((in_rows | last_row) & (in_cols | last_col))
+            .withColumns({"figure": F.when(in_rows & in_cols, figure), "total": F.when(in_rows != in_cols, total)})
+            .withColumn("part", F.explode(F.when(in_rows & in_cols, F.array(down, across)).when(in_cols, F.array(down)).when(in_rows, F.array(across))))
+            .groupBy(*SHEET, "part")
+            .agg(F.max("total").alias("printed"), F.coalesce(F.sum("figure"), F.lit(0)).alias("computed"), F.count("figure").alias("n")))
+    return (sums.where("part.covered > 0 and printed <> computed")
+            .select(*SHEET, "part.row", "part.col", "printed", "computed", (F.col("part.covered") - F.col("n")).alias("n_missing")))

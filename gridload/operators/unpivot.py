@@ -7,33 +7,31 @@ kept header columns: the header axis is collected into one array per sheet
 sheet key, then exploded. Each record is then left-joined to the value cell
 at its position, so blank cells still give a record.
 
-The join has one header row per sheet key. Adaptive execution broadcasts the
-header arrays when their measured size allows; otherwise the join is shuffled
-and a skewed sheet (one huge consolidated upload) is split across tasks.
+The header arrays are joined by sheet block (see `grid`), so the rows of one huge
+consolidated upload spread over many tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.text import clean_text
-from gridload.operators.grid import SHEET
+from gridload.operators.grid import BLOCK, SHEET, per_block
 
 BLOCK_MEASURES = ("issue", "soh", "supplier", "received")
 POSITION = ["file", "modified", "sheet", "row", "col"]
 
 
-def _header_arrays(axis: DataFrame, layouts: list[str]) -> DataFrame:
-    return (axis.where(F.col("layout").isin(layouts))
-            .groupBy(*SHEET)
-            .agg(F.collect_list(F.struct("col", "label", "pack_size")).alias("hdr")))
-
-
-def _pair(rows: DataFrame, axis: DataFrame, layouts: list[str]) -> DataFrame:
-    kept = rows.where(F.col("layout").isin(layouts))
-    arrays = _header_arrays(axis, layouts)
-    return (kept.join(arrays, SHEET, "inner")
+def _pair(rows: DataFrame, axis: DataFrame, layouts: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
+    """Every row of these layouts with every kept column of its sheet, as `h`."""
+    arrays = (axis.where(F.col("layout").isin(*layouts))
+              .groupBy(*SHEET, "max_row")
+              .agg(F.collect_list(F.struct("col", "label", "pack_size", "offsets", *extra)).alias("hdr")))
+    return (rows.where(F.col("layout").isin(*layouts))
+            .join(per_block(arrays).drop("max_row"), BLOCK, "inner")
             .select("*", F.explode("hdr").alias("h"))
             .drop("hdr")
             .withColumn("col", F.col("h.col")))
@@ -47,39 +45,42 @@ def _with_values(records: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def unpivot_patient_matrix(rows: DataFrame, axis: DataFrame, values: DataFrame,
-                           extra: list[str] = ()) -> DataFrame:
+                           extra: Sequence[str] = (), header_extra: Sequence[str] = ()) -> DataFrame:
     """One record per kept patients row x kept regimen column, blanks included.
 
     Columns: file, modified, sheet, row, col, facility_code, regimen_code,
-    value_kind, value_text (and any `extra` row columns)."""
-    p = _with_values(_pair(rows, axis, ["patients"]), values)
+    value_kind, value_text (and any `extra` columns of the rows and
+    `header_extra` columns of the header axis)."""
+    p = _with_values(_pair(rows, axis, ["patients"], header_extra), values)
     return p.select("file", "modified", "sheet", "row", "col",
                     clean_text("code", "code").alias("facility_code"),
                     F.col("h.label").alias("regimen_code"),
-                    "value_kind", "value_text", *extra)
+                    "value_kind", "value_text", *extra, *[f"h.{c}" for c in header_extra])
 
 
 def unpivot_drug_matrix(rows: DataFrame, axis: DataFrame, values: DataFrame,
-                        extra: list[str] = ()) -> DataFrame:
+                        extra: Sequence[str] = (), header_extra: Sequence[str] = ()) -> DataFrame:
     """One record per kept consumption or stock row x kept drug column; the
     drug and pack-size headers form the composite label.
 
     Columns: file, modified, sheet, layout, row, col, facility_code, drug,
-    pack_size, value_kind, value_text (and any `extra` row columns)."""
-    p = _with_values(_pair(rows, axis, ["consumption", "stock"]), values)
+    pack_size, value_kind, value_text (and any `extra` columns of the rows and
+    `header_extra` columns of the header axis)."""
+    p = _with_values(_pair(rows, axis, ["consumption", "stock"], header_extra), values)
     return p.select("file", "modified", "sheet", "layout", "row", "col",
                     clean_text("code", "code").alias("facility_code"),
                     F.col("h.label").alias("drug"),
                     F.col("h.pack_size").alias("pack_size"),
-                    "value_kind", "value_text", *extra)
+                    "value_kind", "value_text", *extra, *[f"h.{c}" for c in header_extra])
 
 
 def unpivot_stock_blocks(rows: DataFrame, axis: DataFrame, values: DataFrame,
-                         offsets=(0, 1, 2, 3), extra: list[str] = ()) -> DataFrame:
+                         extra: Sequence[str] = ()) -> DataFrame:
     """One record per kept Stock Status row x month block.
 
     Each kept month header at column a anchors a block whose measures sit at
-    a + offset (issues, stock on hand, supplier, received). Each block is
+    a + offset (issues, stock on hand, supplier, received), with the offsets of
+    the sheet's layout. Each block is
     spread to its measure positions, joined to the value cells there and
     folded back to one record. A block that runs past the sheet's last column
     is flagged `short`. Columns named in `extra` are carried through.
@@ -91,9 +92,10 @@ def unpivot_stock_blocks(rows: DataFrame, axis: DataFrame, values: DataFrame,
                       F.col("h.label").alias("month"),
                       clean_text("drug", "label").alias("drug"),
                       clean_text("pack_size", "label").alias("pack_size"),
-                      ((F.col("col") + max(offsets)) > F.col("max_col")).alias("short"), *extra))
+                      ((F.col("col") + F.array_max("h.offsets")) > F.col("max_col")).alias("short"),
+                      F.col("h.offsets").alias("offsets"), *extra))
     spots = (blocks.select("file", "modified", "sheet", "row", F.col("col").alias("anchor"),
-                           F.posexplode(F.array(*[F.col("col") + off for off in offsets]))
+                           F.posexplode(F.transform("offsets", lambda o: F.col("col") + o))
                            .alias("measure", "col"))
              .join(values.select(*POSITION, "value_text"), POSITION, "inner"))
     texts = (spots.groupBy("file", "modified", "sheet", "row", "anchor")

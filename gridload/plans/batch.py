@@ -1,9 +1,9 @@
 """One batch run: every upload in a cell table loaded into the five targets,
 with rejects, sheet status and a ledger row per upload.
 
-`Batch` computes each part lazily and materializes the shared intermediates
-once (persisted to executor memory and disk), so the cell table is scanned
-and shuffled once however many targets read it. `Batch.run` writes
+`Batch` computes each part lazily. Each target reads only the cells of its own
+sheets; its resolved records, which give both rows and rejects, are written once to the
+shared work folder. `Batch.run` writes
 the parts to a `Store` in a fixed order, facilities first and the ledger last,
 then commits the batch. A run that stops part way is finished by running the
 same batch id again: every table's batch output is replaced, never appended
@@ -12,10 +12,9 @@ twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +22,12 @@ from gridload import schemas
 from gridload.layouts import DEFAULT_LAYOUTS, Layout
 from gridload.operators import resolve, status
 from gridload.plans import loads
-from gridload.sources.tables import Store, Warehouse
+from gridload.sources.tables import Store, Warehouse, checkpointed, of_years
 
 # Store table of each load target.
 TARGET_TABLES = {name: spec[0] for name, spec in schemas.TARGETS.items()}
 FACT_PARTITIONS = ("period_year", "period_month")
+MOST_YEARS = 200
 
 # Order in which a run writes its tables; the ledger and the commit come last.
 WRITE_ORDER = ("facility", "patient", "consumption", "stock", "national",
@@ -40,43 +40,44 @@ class Batch:
     `existing` gives the starting rows of a target table: by default the
     warehouse's own table (a target never written reads as empty); with a
     store, also the rows of the store's committed batches other than this one.
+    `targets` names the targets to load; without `facility` no new facility is
+    registered. `rules` says what happens to unusable records.
     """
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, cells: DataFrame | None = None,
                  store: Store | None = None, batch_id: str | None = None,
-                 layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS, materialize: bool = True):
+                 layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS, materialize: bool = True,
+                 targets: Sequence[str] = tuple(TARGET_TABLES), rules: loads.Rules = loads.Rules()):
         self.spark = spark
         self.wh = warehouse
         self.store = store
         self.batch_id = batch_id
         self.layouts = layouts
         self.materialize = materialize
+        self.targets = targets
+        self.rules = rules
         self._cells = cells
-        self._persisted: list[DataFrame] = []
 
     # -- helpers
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialize an intermediate that several outputs read. Persisted
-        blocks lost with an executor are recomputed from lineage; lineage is
-        cut for good where the batch writes its tables to the store."""
-        if not self.materialize:
-            return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Drop every intermediate this batch persisted (call once its tables
-        are written and only store reads are still in use)."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
-    def existing(self, table: str) -> DataFrame:
+        """Write an intermediate that several outputs read to the shared folder, so
+        that their plans stay small and no lost executor costs it again."""
+        return checkpointed(df) if self.materialize else df
+
+    def existing(self, table: str, years: Sequence[int] | None = None) -> DataFrame:
+        """Starting rows of a target table; of a fact table, perhaps only those of
+        some years, whose folders and row groups alone are then read."""
         schema = schemas.TABLES[table]
         if self.store is not None:
-            return self.store.read(table, schema, exclude=self.batch_id)
-        return self.wh.table(table)
+            return self.store.read(table, schema, exclude=self.batch_id, years=years)
+        return of_years(self.wh.table(table), years)
+
+    @cached_property
+    def years(self) -> list[int] | None:
+        """Years that the batch reports: no other fact can hold one of its keys. None
+        if file names give more than MOST_YEARS, so that the filter stays small."""
+        found = self.prep.uploads.where(~F.col("bad_name")).select("period_year").distinct().limit(MOST_YEARS + 1).collect()
+        return [r[0] for r in found] if len(found) <= MOST_YEARS else None
 
     def dim(self, name: str) -> DataFrame:
         return self.wh.table(name)
@@ -102,61 +103,49 @@ class Batch:
     @cached_property
     def facility_load(self) -> loads.LoadResult:
         r = loads.load_facilities(self.prep, self.facilities_before, self.dim("counties"),
-                                  self.dim("subcounties"))
+                                  self.dim("subcounties"), self.rules, self._keep)
         records = self._keep(r.records)
-        return loads.LoadResult(rows=records.select("id", "name", "mflcode", "subcounty_id"),
-                                rejects=r.rejects, records=records)
+        rows = records.select("id", "name", "mflcode", "subcounty_id")
+        return loads.LoadResult(rows=rows, rejects=r.rejects, records=records, appended=rows)
 
     @cached_property
     def facilities_after(self) -> DataFrame:
         """Existing facilities plus those this batch registers."""
+        if "facility" not in self.targets:
+            return self.facilities_before
         return self.facilities_before.unionByName(self.facility_load.rows)
 
     @cached_property
-    def patient_records(self) -> DataFrame:
-        return self._keep(loads.resolve_patients(self.prep, self.facilities_after, self.dim("regimens")))
-
-    @cached_property
-    def patient_load(self) -> loads.LoadResult:
-        recs = self.patient_records
-        return _result(recs, "patient", loads.PATIENT_KEYS, loads.PATIENT_COLS,
-                       self.existing("patient_facts"))
+    def lookups(self) -> loads.Lookups:
+        return loads.Lookups(loads.facility_counts(self.facilities_after), loads.regimen_counts(self.dim("regimens")),
+                             loads.drug_counts(self.drug_list))
 
-    def drug_records(self, layout: str) -> DataFrame:
-        key = f"_drug_records_{layout}"
+    def fact_records(self, target: str) -> DataFrame:
+        """Resolved records of a fact target, with `reason` set on rejects."""
+        key = f"_{target}_records"
         if key not in self.__dict__:
-            self.__dict__[key] = self._keep(loads.resolve_drug_records(
-                self.prep, layout, self.facilities_after, self.drug_list))
+            if target == "patient":
+                recs = loads.resolve_patients(self.prep, self.lookups, self.rules)
+            elif target == "national":
+                recs = loads.resolve_national(self.prep, self.lookups, self.rules)
+            else:
+                recs = loads.resolve_drug_records(self.prep, target, self.lookups, self.rules)
+            self.__dict__[key] = self._keep(recs)
         return self.__dict__[key]
 
-    @cached_property
-    def consumption_load(self) -> loads.LoadResult:
-        return _result(self.drug_records("consumption"), "consumption", loads.DRUG_KEYS,
-                       loads.DRUG_COLS, self.existing("consumption_facts"))
-
-    @cached_property
-    def stock_load(self) -> loads.LoadResult:
-        return _result(self.drug_records("stock"), "stock", loads.DRUG_KEYS, loads.DRUG_COLS,
-                       self.existing("stock_facts"))
-
-    @cached_property
-    def national_records(self) -> DataFrame:
-        return self._keep(loads.resolve_national(self.prep, self.drug_list))
-
-    @cached_property
-    def national_load(self) -> loads.LoadResult:
-        return _result(self.national_records, "national", loads.NATIONAL_KEYS, loads.NATIONAL_COLS,
-                       self.existing("national_stock"))
-
     def load(self, target: str) -> loads.LoadResult:
-        return {"facility": lambda: self.facility_load, "patient": lambda: self.patient_load,
-                "consumption": lambda: self.consumption_load, "stock": lambda: self.stock_load,
-                "national": lambda: self.national_load}[target]()
+        if target == "facility":
+            return self.facility_load
+        key = f"_{target}_load"
+        if key not in self.__dict__:
+            existing = self.existing(TARGET_TABLES[target], self.years)
+            self.__dict__[key] = loads.load_facts(self.fact_records(target), target, existing)
+        return self.__dict__[key]
 
     # -- outcome
     @cached_property
     def rejects(self) -> DataFrame:
-        parts = [loads.file_rejects(self.prep)] + [self.load(t).rejects for t in TARGET_TABLES]
+        parts = [loads.file_rejects(self.prep)] + [self.load(t).rejects for t in self.targets]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -175,6 +164,11 @@ class Batch:
         return status.route_files(self.file_status)
 
     # -- writing
+    def write_target(self, target: str) -> None:
+        """Write a target's new rows; facts keep the upload they come from."""
+        self.store.write(self.load(target).appended, TARGET_TABLES[target], self.batch_id,
+                         () if target == "facility" else FACT_PARTITIONS)
+
     def run(self, stop: Callable[[str], None] | None = None,
             after_tables: Callable[[], None] | None = None) -> None:
         """Write every table of this batch to the store, then commit it.
@@ -188,12 +182,12 @@ class Batch:
             raise ValueError("a store and a batch id are needed to write a batch")
         st, bid = self.store, self.batch_id
         for name in WRITE_ORDER:
+            if name in TARGET_TABLES and name not in self.targets:
+                continue
             if stop is not None:
                 stop(name)
-            if name == "facility":
-                st.write(self.facility_load.rows, TARGET_TABLES["facility"], bid)
-            elif name in TARGET_TABLES:
-                st.write(self.load(name).rows, TARGET_TABLES[name], bid, FACT_PARTITIONS)
+            if name in TARGET_TABLES:
+                self.write_target(name)
             elif name == "rejects":
                 st.write(self.rejects, "rejects", bid)
             elif name == "sheet_status":
@@ -203,7 +197,6 @@ class Batch:
         if after_tables is not None:
             after_tables()
         st.commit(bid)
-        self.release()
 
     def resume(self) -> bool:
         """Finish this batch if an earlier attempt did not commit it; every
@@ -219,24 +212,6 @@ class Batch:
         return self.store.batch_rows(TARGET_TABLES[target], self.batch_id, schemas.TARGET_SCHEMAS[target])
 
 
-def _result(recs: DataFrame, target: str, keys: list[str], cols: list[str],
-            existing: DataFrame | None) -> loads.LoadResult:
-    good = recs.where(F.col("reason").isNull())
-    bad = recs.where(F.col("reason").isNotNull())
-    if target == "patient":
-        args = [F.col("facility_code"), F.col("regimen_code"), F.col("value_text"),
-                F.col("period_month"), F.col("period_year")]
-    elif target in ("consumption", "stock"):
-        args = [F.col("facility_code"), F.col("drug"), F.col("pack_size"),
-                F.col("period_year"), F.col("period_month"), F.col("value_text")]
-    else:
-        args = [F.col("drug"), F.col("pack_size"), F.col("period_year"), F.col("period_month"),
-                F.col("issue_text"), F.col("soh_text"), F.col("supplier_text"), F.col("received_text")]
-    rows = loads._finish(good, keys, existing, cols)
-    return loads.LoadResult(rows=rows, rejects=loads.to_rejects(bad, target, args, F.col("col")),
-                            records=good)
-
-
 def appended_summary(batch: Batch, rows: dict[str, DataFrame] | None = None) -> DataFrame:
     """Row count and measure sum per target and period of the rows appended."""
     parts = []

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridload import schemas
 from gridload.functions.text import PROFILES, clean_text, coerce_measure
 from gridload.operators import grid, quality, resolve, unpivot
-from gridload.plans import insights, loads, reports
+from gridload.plans import corrections, insights, loads, reports
 from gridload.plans.batch import FACT_PARTITIONS, TARGET_TABLES, Batch, appended_summary
 from gridload.sources.tables import Store, Warehouse, new_store_root
 
@@ -68,18 +68,18 @@ def _prep(spark: SparkSession, tables_dir: str) -> loads.Prepared:
 
 
 def unpivot_patient_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _prep(spark, tables_dir)
-    return unpivot.unpivot_patient_matrix(p.marked, p.axis, p.values).drop("sheet")
+    s = _prep(spark, tables_dir).sheets("patients")
+    return unpivot.unpivot_patient_matrix(s.marked, s.axis, s.values).drop("sheet")
 
 
 def unpivot_drug_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _prep(spark, tables_dir)
-    return unpivot.unpivot_drug_matrix(p.marked, p.axis, p.values)
+    s = _prep(spark, tables_dir).sheets("consumption", "stock")
+    return unpivot.unpivot_drug_matrix(s.marked, s.axis, s.values)
 
 
 def unpivot_stock_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _prep(spark, tables_dir)
-    return unpivot.unpivot_stock_blocks(p.marked, p.axis, p.values).drop("sheet")
+    s = _prep(spark, tables_dir).sheets("national")
+    return unpivot.unpivot_stock_blocks(s.marked, s.axis, s.values).drop("sheet")
 
 
 def clean_text_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,16 +89,12 @@ def clean_text_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = _prep(spark, tables_dir)
-    texts = (unpivot.unpivot_patient_matrix(p.marked, p.axis, p.values).select(F.col("value_text").alias("text"))
-             .unionByName(unpivot.unpivot_drug_matrix(p.marked, p.axis, p.values)
-                          .select(F.col("value_text").alias("text"))))
-    blocks = unpivot.unpivot_stock_blocks(p.marked, p.axis, p.values)
-    for m in unpivot.BLOCK_MEASURES:
-        texts = texts.unionByName(blocks.select(F.col(f"{m}_text").alias("text")))
-    conv = coerce_measure(F.col("text"))
-    return texts.distinct().select("text", conv.getField("value").alias("value"),
-                                   conv.getField("ok").alias("ok"))
+    blocks = unpivot_stock_blocks(spark, tables_dir)
+    texts = [unpivot_patient_matrix(spark, tables_dir).select(F.col("value_text").alias("text")),
+             unpivot_drug_matrix(spark, tables_dir).select(F.col("value_text").alias("text")),
+             blocks.select(F.explode(F.array(*[f"{m}_text" for m in unpivot.BLOCK_MEASURES])).alias("text"))]
+    return (grid.union_all(texts).distinct().select("text", coerce_measure("text").alias("conv"))
+            .select("text", "conv.value", "conv.ok"))
 
 
 def validate_cell_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,6 +136,10 @@ def resubmitted_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.resubmitted_reports(_cells(spark, tables_dir))
 
 
+def check_sheet_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_sheet_totals(_cells(spark, tables_dir))
+
+
 def dimension_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, tables_dir)
     names = ["subcounties", "counties", "facilities", "drugs", "generics", "formulations",
@@ -193,7 +193,7 @@ def ambiguous_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_facility_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prep(spark, tables_dir)
     wh = _dims(spark, tables_dir)
-    codes = (p.marked.where(F.col("layout").isin("patients", "consumption", "stock"))
+    codes = (p.sheets("patients", "consumption", "stock").marked
              .select(clean_text("code", "code").alias("code"))
              .where(F.col("code").isNotNull() & (F.col("code") != "")).distinct())
     out = resolve.lookup(codes, loads.facility_counts(wh.table("facilities")),
@@ -202,9 +202,9 @@ def resolve_facility_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _drug_pairs(b: Batch) -> DataFrame:
-    blocks = unpivot.unpivot_stock_blocks(b.prep.marked.where(F.col("layout") == "national"), b.prep.axis,
-                                          b.prep.values)
-    return insights.sheet_drug_pairs(b.prep.axis, blocks)
+    s = b.prep.sheets("national")
+    blocks = unpivot.unpivot_stock_blocks(s.marked, s.axis, s.values)
+    return insights.sheet_drug_pairs(b.prep.sheets("consumption", "stock").axis, blocks)
 
 
 def resolve_drug_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def suggest_drug_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_regimen_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _prep(spark, tables_dir)
-    return insights.unmatched_regimen_codes(p.axis, _dims(spark, tables_dir).table("regimens"))
+    return insights.unmatched_regimen_codes(p.sheets("patients").axis, _dims(spark, tables_dir).table("regimens"))
 
 
 def _fact_sheet_records(b: Batch) -> DataFrame:
@@ -270,11 +270,10 @@ def _load_job(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
     st.write(b.facility_load.rows, TARGET_TABLES["facility"], BATCH)
     rejects = b.facility_load.rejects
     if target != "facility":
-        st.write(b.load(target).rows, TARGET_TABLES[target], BATCH, FACT_PARTITIONS)
+        b.write_target(target)
         rejects = b.load(target).rejects
     st.write(rejects, "rejects", BATCH)
     st.commit(BATCH)
-    b.release()
     return b.written(target).select(*[f.name for f in schemas.TARGET_SCHEMAS[target].fields])
 
 
@@ -304,7 +303,7 @@ def assign_facility_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _consumption_records(b: Batch) -> DataFrame:
-    return b.drug_records("consumption").where(F.col("reason").isNull())
+    return b.fact_records("consumption").where(F.col("reason").isNull())
 
 
 POSITIONED = ["file", "modified", "row", "col", "period_year", "period_month", "facility_id",
@@ -366,6 +365,42 @@ def ingest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return appended_summary(b, {t: b.written(t) for t in TARGET_TABLES})
 
 
+def ingest_lax(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch, taking what it can from bad figures and over-long texts."""
+    b = _batch(spark, tables_dir, "lax")
+    b = Batch(spark, b.wh, store=b.store, batch_id=BATCH, rules=loads.Rules(convert_values=True))
+    b.run()
+    return appended_summary(b, {t: b.written(t) for t in TARGET_TABLES})
+
+
+def replace_superseded_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the whole batch, then replace what superseded uploads left in the facts."""
+    b = _batch(spark, tables_dir, "replace")
+    b.run()
+    corrections.replace_superseded(spark, b.wh, b.cells, b.store, "replacement")
+    rows = {t: b.store.committed_rows(TARGET_TABLES[t], schemas.TARGET_SCHEMAS[t]) for t in TARGET_TABLES}
+    return appended_summary(b, rows).where(F.col("target") != "facility")
+
+
+def retry_unmatched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the facts of known facilities, register the new ones, and retry the rest."""
+    facts = tuple(loads.FACTS)
+    b = _batch(spark, tables_dir, "retry")
+    Batch(spark, b.wh, store=b.store, batch_id=BATCH, targets=facts, rules=loads.Rules(reject_unmatched=True)).run()
+    register = Batch(spark, b.wh, store=b.store, batch_id="registration")
+    register.write_target("facility")
+    b.store.commit("registration")
+    corrections.retry_unmatched(spark, b.wh, b.store, "retry")
+    left = b.store.batch_rows("rejects", "retry", schemas.REJECTS).where(F.col("reason") == "unmatched_key")
+    counts = [b.written(t).select(F.lit(t).alias("target"), F.lit(1).alias("first"), F.lit(0).alias("again"), F.lit(0).alias("left")) for t in facts]
+    counts += [b.store.batch_rows(TARGET_TABLES[t], "retry", schemas.TARGET_SCHEMAS[t]).select(F.lit(t), F.lit(0), F.lit(1), F.lit(0)) for t in facts]
+    counts += [left.select("target", F.lit(0), F.lit(0), F.lit(1)), spark.createDataFrame([(t, 0, 0, 0) for t in facts], "t string, a int, b int, c int")]
+    every = counts[0]
+    for c in counts[1:]:
+        every = every.union(c)
+    return every.groupBy("target").agg(F.sum("first").alias("n_first"), F.sum("again").alias("n_retried"), F.sum("left").alias("n_left"))
+
+
 def replay_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch twice; count what the second run appends per target."""
     first = _batch(spark, tables_dir, "replay")
@@ -390,7 +425,7 @@ def ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def stop(name: str) -> None:
         if name == "stock":
-            half = b.stock_load.rows.unionByName(b.stock_load.rows)
+            half = b.load("stock").rows.unionByName(b.load("stock").rows)
             b.store.write(half, TARGET_TABLES["stock"], BATCH, FACT_PARTITIONS)
             raise _Stopped("stopped while writing the stock table")
 
@@ -462,7 +497,7 @@ def append_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir, "append")
     st = b.store
     st.write(b.facility_load.rows, TARGET_TABLES["facility"], BATCH)
-    st.write(b.consumption_load.rows, TARGET_TABLES["consumption"], BATCH, FACT_PARTITIONS)
+    st.write(b.load("consumption").rows, TARGET_TABLES["consumption"], BATCH, FACT_PARTITIONS)
     st.commit(BATCH)
     table = st.read(TARGET_TABLES["consumption"], schemas.CONSUMPTION)
     null_key = F.col("facility_id").isNull() | F.col("drug_id").isNull()
@@ -474,11 +509,11 @@ def append_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ reports
 
 def _consumption_after(b: Batch) -> DataFrame:
-    return b.existing("consumption_facts").unionByName(b.consumption_load.rows)
+    return b.existing("consumption_facts").unionByName(b.load("consumption").rows)
 
 
 def _patients_after(b: Batch) -> DataFrame:
-    return b.existing("patient_facts").unionByName(b.patient_load.rows)
+    return b.existing("patient_facts").unionByName(b.load("patient").rows)
 
 
 def monthly_consumption_by_county(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -494,17 +529,17 @@ def patients_by_regimen_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def facility_months_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
-    return reports.facility_months_of_stock(b.stock_load.rows, _consumption_after(b))
+    return reports.facility_months_of_stock(b.load("stock").rows, _consumption_after(b))
 
 
 def stockout_facility_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
-    return reports.stockout_facility_months(b.stock_load.rows, _consumption_after(b))
+    return reports.stockout_facility_months(b.load("stock").rows, _consumption_after(b))
 
 
 def national_months_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
-    return reports.national_months_of_stock(b.national_load.rows, b.drug_list)
+    return reports.national_months_of_stock(b.load("national").rows, b.drug_list)
 
 
 def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,7 +550,7 @@ def reporting_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def national_vs_facility_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = _batch(spark, tables_dir)
-    return reports.national_vs_facility_reconciliation(_consumption_after(b), b.national_load.rows)
+    return reports.national_vs_facility_reconciliation(_consumption_after(b), b.load("national").rows)
 
 
 def top_consuming_facilities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -564,6 +599,15 @@ def consumption_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.consumption_forecast(_consumption_after(b))
 
 
+def resupply_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _batch(spark, tables_dir)
+    return reports.resupply_orders(b.load("stock").rows, _consumption_after(b), b.load("national").rows)
+
+
+def facility_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.facility_history(loads.checked_facility_rows(_prep(spark, tables_dir)).where("reason is null"))
+
+
 # ------------------------------------------------------------ raw uploads
 
 def scan_pending_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -606,3 +650,13 @@ def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reject counts per upload day and reason, updated per micro-batch."""
     from gridload.plans.uploads import reject_monitor
     return reject_monitor(_stream_store(spark, tables_dir, "monitor"))
+
+
+def stream_current_stock(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the upload table into the current stock of every facility. Runs under
+    one root continue where the last one stopped."""
+    from gridload.sources.uploads import stream_upload_table
+    from gridload.streaming.stock import current_stock, run_stock_stream
+    store = Store(spark, root or new_store_root(spark, "current-stock"))
+    run_stock_stream(spark, stream_upload_table(spark, tables_dir), Warehouse(spark, tables_dir), store, f"{store.root}/_stream_checkpoint")
+    return current_stock(store)

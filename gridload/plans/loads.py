@@ -6,6 +6,9 @@ of insert-if-absent calls would impose, re-expressed as set operations:
 
     convert and length-check -> resolve ids -> reject -> first write wins -> anti join
 
+Names are resolved before the reshape, once per sheet row and header column, not
+once per record.
+
 A rejected record never blocks a later good one because rejects are removed
 before de-duplication, and a record with an unmatched (NULL) id always passes
 the existence test because NULL never equals NULL.
@@ -13,12 +16,13 @@ the existence test because NULL never equals NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridload.functions.text import clean_text, coerce_measure, file_period
+from gridload.functions.text import clean_text, coerce_measure, file_period, leading_measure
 from gridload.layouts import DEFAULT_LAYOUTS, Layout
 from gridload.operators import grid, resolve, unpivot
 from gridload.schemas import REJECTS
@@ -30,20 +34,52 @@ MAX_LEN = {"code": 20, "name": 150, "county": 30, "regimen": 6, "month": 3,
 ORDER = ["file", "modified", "row", "col"]
 
 
+@dataclass(frozen=True)
+class Rules:
+    """What a load does with records that a strict database refuses.
+
+    convert_values    take the number a measure starts with and cut over-long texts
+                      instead of rejecting their records
+    reject_unmatched  reject records whose facility, regimen or drug matches nothing
+                      instead of keeping them with a NULL id
+    """
+
+    convert_values: bool = False
+    reject_unmatched: bool = False
+
+    def measure(self, text: Column | str) -> Column:
+        return leading_measure(text) if self.convert_values else coerce_measure(text)
+
+    def fit(self, text: Column | str, field: str) -> Column:
+        """The text as it is compared and stored."""
+        return F.substring(text, 1, MAX_LEN[field]) if self.convert_values else F.col(text)
+
+
+@dataclass
+class Sheets:
+    """The routed sheets of some kinds: the rows that are read, with their period,
+    the headers of their value columns, and their value cells."""
+
+    marked: DataFrame
+    axis: DataFrame
+    values: DataFrame
+
+
 @dataclass
 class Prepared:
-    """Intermediate tables shared by all loads of one batch."""
+    """What all loads of one batch share, and each load's own sheets."""
 
     cells: DataFrame
-    region: DataFrame        # grid.region_cells
-    rows: DataFrame          # grid.sheet_rows
-    values: DataFrame        # grid.cell_values
-    marked: DataFrame        # rows the loads read, with period columns
-    axis: DataFrame          # grid.header_axis
     routed: DataFrame        # grid.route_target_sheets
     uploads: DataFrame       # one row per (file, modified) with period and readability
     layouts: tuple[Layout, ...]
 
+    def sheets(self, *kinds: str) -> Sheets:
+        """Only cells of these kinds of sheet are read."""
+        region = grid.region_cells(self.cells, tuple(lay for lay in self.layouts if lay.name in kinds))
+        return Sheets(marked=with_period(grid.marked_rows(grid.rows_of_region(region)), self.uploads),
+                      axis=grid.axis_of_region(region), values=grid.cell_values(region))
+
 
 PERIOD = ["period_month", "period_year", "bad_name"]
 
@@ -59,11 +95,10 @@ def parse_periods(df: DataFrame) -> DataFrame:
 
 
 def upload_periods(cells: DataFrame) -> DataFrame:
-    """One row per upload: period from its name, and whether it was readable.
-    File names are parsed once per upload here, not once per record."""
-    ups = (cells.groupBy("file", "modified")
-           .agg(F.max(F.when(F.col("kind") == "unreadable", F.lit(True)).otherwise(F.lit(False)))
-                .alias("unreadable")))
+    """One row per upload: period from its name, and whether it was readable. Every
+    upload has a manifest row of one of these kinds."""
+    ups = (cells.where(F.col("kind").isin("file", "unreadable")).groupBy("file", "modified")
+           .agg(F.max(F.col("kind") == "unreadable").alias("unreadable")))
     return parse_periods(ups)
 
 
@@ -74,20 +109,10 @@ def with_period(df: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def prepare(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS,
-            keep=lambda df: df) -> Prepared:
-    """Shared intermediates of a batch; `keep` materializes the ones read
-    several times (marked rows, header axis, routed sheets, uploads). The
-    tagged region cells are a narrow scan-side step, cheaper to recompute for
-    its two readers than to cache."""
-    region = grid.region_cells(cells, layouts)
-    rows = grid.rows_of_region(region)
-    uploads = keep(upload_periods(cells))
-    marked = keep(with_period(grid.marked_rows(rows), uploads))
-    return Prepared(cells=cells, region=region, rows=rows, marked=marked,
-                    values=keep(grid.cell_values(region)),
-                    axis=keep(grid.axis_of_region(region)),
-                    routed=keep(grid.route_target_sheets(cells, layouts)),
-                    uploads=uploads, layouts=layouts)
+            keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> Prepared:
+    """`keep` materializes what several loads read."""
+    return Prepared(cells=cells, layouts=layouts, routed=keep(grid.route_target_sheets(cells, layouts)),
+                    uploads=keep(upload_periods(cells)))
 
 
 def good_name(df: DataFrame) -> DataFrame:
@@ -147,6 +172,7 @@ class LoadResult:
     rows: DataFrame          # rows to append, in the target's schema
     rejects: DataFrame       # reject table rows
     records: DataFrame       # unrejected resolved records with positions (before de-duplication)
+    appended: DataFrame      # the rows with the upload (file, modified) that each comes from
 
 
 # ---------------------------------------------------------------- dimensions
@@ -172,15 +198,26 @@ def drug_counts(drug_list: DataFrame) -> DataFrame:
 
 def facility_rows(prep: Prepared) -> DataFrame:
     """Ordering Points rows as the facility load reads and cleans them."""
-    lst = good_name(prep.marked.where(F.col("layout") == "list"))
-    return lst.select("file", "modified", "sheet", "row",
-                      clean_text("name", "name").alias("name"),
-                      clean_text("code", "upper_code").alias("code"),
-                      clean_text("county", "name").alias("county"))
+    return (good_name(prep.sheets("list").marked)
+            .select("file", "modified", "sheet", "row",
+                    clean_text("name", "name").alias("name"),
+                    clean_text("code", "upper_code").alias("code"),
+                    clean_text("county", "name").alias("county"), "period_year", "period_month"))
+
+
+def checked_facility_rows(prep: Prepared, rules: Rules = Rules()) -> DataFrame:
+    """The same rows with the reason why a row can't be used, if any."""
+    rows = facility_rows(prep).withColumns({c: rules.fit(c, c) for c in ("name", "code", "county")})
+    return rows.withColumn("reason", first_reason([
+        (F.col("code").isNull() | (F.col("code") == ""), "missing_key"),
+        (too_long(F.col("code"), "code") | too_long(F.col("name"), "name")
+         | too_long(F.col("county"), "county"), "too_long"),
+    ]))
 
 
 def load_facilities(prep: Prepared, facilities: DataFrame, counties: DataFrame,
-                    subcounties: DataFrame) -> LoadResult:
+                    subcounties: DataFrame, rules: Rules = Rules(),
+                    keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> LoadResult:
     """Register codes listed on Ordering Points sheets that no facility has.
 
     Rows without a code are `missing_key`, over-long fields `too_long`, codes
@@ -188,29 +225,26 @@ def load_facilities(prep: Prepared, facilities: DataFrame, counties: DataFrame,
     add nothing. For a new code the first good row in (file, modified, row)
     order wins; a row before it whose county matches several counties is
     `ambiguous_key`. The winner's county gives the lowest subcounty id, and new
-    ids continue above the current maximum in winning-row order.
+    ids continue above the current maximum in winning-row order. Codes are the same
+    if their upper-case forms are.
     """
-    rows = facility_rows(prep)
-    checked = rows.withColumn("reason", first_reason([
-        (F.col("code").isNull() | (F.col("code") == ""), "missing_key"),
-        (too_long(F.col("code"), "code") | too_long(F.col("name"), "name")
-         | too_long(F.col("county"), "county"), "too_long"),
-    ]))
-    checked = resolve.lookup(checked, facility_counts(facilities), {"key": F.col("code")}, "facility_id")
+    checked = keep(resolve.lookup(checked_facility_rows(prep, rules), facility_counts(facilities),
+                                  {"key": F.upper("code")}, "facility_id"))
     checked = checked.withColumn(
         "reason", F.coalesce(F.col("reason"),
                              F.when(F.col("facility_id_matches") > 1, F.lit("ambiguous_key"))))
     candidates = checked.where(F.col("reason").isNull() & (F.col("facility_id_matches") == 0))
-    candidates = resolve.lookup(candidates, county_counts(counties), {"key": F.col("county")}, "county_id")
+    candidates = resolve.lookup(candidates, county_counts(counties), {"key": F.lower("county")}, "county_id")
     candidates = candidates.withColumn("county_ambiguous", F.col("county_id_matches") > 1)
 
+    candidates = candidates.withColumn("key", F.upper("code"))
     good = candidates.where(~F.col("county_ambiguous"))
-    winners = (good.groupBy("code")
-               .agg(F.min(F.struct("file", "modified", "row", "name", "county_id", "sheet")).alias("w"))
-               .select("code", "w.*"))
-    first_pos = winners.select("code", F.struct("file", "modified", "row").alias("win_pos"))
+    winners = (good.groupBy("key")
+               .agg(F.min(F.struct("file", "modified", "row", "name", "code", "county_id", "sheet")).alias("w"))
+               .select("key", "w.*"))
+    first_pos = winners.select("key", F.struct("file", "modified", "row").alias("win_pos"))
     amb = (candidates.where(F.col("county_ambiguous"))
-           .join(first_pos, "code", "left")
+           .join(first_pos, "key", "left")
            .where(F.col("win_pos").isNull()
                   | (F.struct("file", "modified", "row") < F.col("win_pos")))
            .withColumn("reason", F.lit("ambiguous_key")))
@@ -227,81 +261,108 @@ def load_facilities(prep: Prepared, facilities: DataFrame, counties: DataFrame,
     bad = checked.where(F.col("reason").isNotNull()).unionByName(
         amb.select(*checked.columns), allowMissingColumns=False)
     rejects = to_rejects(bad, "facility", [F.col("code"), F.col("name"), F.col("county")])
-    return LoadResult(rows=new.select("id", "name", "mflcode", "subcounty_id"), rejects=rejects,
-                      records=new)
+    rows = new.select("id", "name", "mflcode", "subcounty_id")
+    return LoadResult(rows=rows, rejects=rejects, records=new, appended=rows)
 
 
 # ---------------------------------------------------------------- facts
 
 def patient_records(prep: Prepared) -> DataFrame:
-    return unpivot.unpivot_patient_matrix(good_name(prep.marked), prep.axis, prep.values,
-                                          extra=PERIOD)
+    s = prep.sheets("patients")
+    return unpivot.unpivot_patient_matrix(good_name(s.marked), s.axis, s.values, extra=PERIOD)
 
 
 def drug_records(prep: Prepared, layout: str) -> DataFrame:
-    rows = good_name(prep.marked.where(F.col("layout") == layout))
-    return unpivot.unpivot_drug_matrix(rows, prep.axis, prep.values, extra=PERIOD)
+    s = prep.sheets(layout)
+    return unpivot.unpivot_drug_matrix(good_name(s.marked), s.axis, s.values, extra=PERIOD)
 
 
-def block_records(prep: Prepared) -> DataFrame:
-    """Stock Status records: the year comes from the file name, the month
-    from the block's header."""
-    rows = good_name(prep.marked.where(F.col("layout") == "national"))
-    return (unpivot.unpivot_stock_blocks(rows, prep.axis, prep.values,
-                                          extra=["period_year", "bad_name"])
-            .withColumnRenamed("month", "period_month"))
+UPLOAD = ["file", "modified"]
 
 
-def _finish(records: DataFrame, keys: list[str], existing: DataFrame | None,
-            out_cols: list[str]) -> DataFrame:
+def append_rows(records: DataFrame, keys: list[str], existing: DataFrame | None, out_cols: list[str]) -> DataFrame:
+    """The records to append, with the upload that each comes from."""
     kept = resolve.first_write_wins(records.select(*ORDER, *out_cols), keys, ORDER)
     if existing is not None:
         kept = resolve.absent_rows(kept, existing, keys)
-    return kept.select(*out_cols)
+    return kept.select(*out_cols, *UPLOAD)
+
+
+@dataclass(frozen=True)
+class Lookups:
+    """Dimensions grouped by the keys that sheets name them by."""
+
+    facilities: DataFrame
+    regimens: DataFrame
+    drugs: DataFrame
+
+    def facility(self, df: DataFrame) -> DataFrame:
+        return resolve.lookup(df, self.facilities, {"key": F.upper("facility_code")}, "facility_id")
+
+    def regimen(self, df: DataFrame) -> DataFrame:
+        return resolve.lookup(df, self.regimens, {"key": F.upper("regimen_code")}, "regimen_id")
+
+    def drug(self, df: DataFrame) -> DataFrame:
+        return resolve.lookup(df, self.drugs, {"name": F.upper("drug"), "pack": F.upper("pack_size")}, "drug_id")
+
 
+def found(*ids: str) -> list[str]:
+    """The columns that lookups add."""
+    return [c for i in ids for c in (i, f"{i}_matches")]
 
-def resolve_patients(prep: Prepared, facilities: DataFrame, regimens: DataFrame) -> DataFrame:
+
+def match_reason(df: DataFrame, ids: list[str], rules: Rules) -> DataFrame:
+    """Complete `reason` by what the lookups say; other reasons come first."""
+    several, none = F.lit(False), F.lit(False)
+    for i in ids:
+        several, none = several | (F.col(f"{i}_matches") > 1), none | (F.col(f"{i}_matches") == 0)
+    reason = F.when(several, F.lit("ambiguous_key"))
+    if rules.reject_unmatched:
+        reason = reason.when(none, F.lit("unmatched_key"))
+    return df.withColumn("reason", F.coalesce("reason", reason))
+
+
+def resolve_patients(prep: Prepared, lookups: Lookups, rules: Rules = Rules()) -> DataFrame:
     """Patients records converted, checked and resolved, with `reason` set on rejects."""
-    recs = patient_records(prep)
-    conv = coerce_measure(F.col("value_text"))
-    recs = (recs.withColumn("total", conv.getField("value"))
-            .withColumn("reason", first_reason([
-                (too_long(F.col("facility_code"), "code"), "too_long"),
-                (too_long(F.col("regimen_code"), "regimen"), "too_long"),
-                (~conv.getField("ok"), "bad_value"),
-                (too_long(F.col("period_month"), "month"), "too_long"),
-            ])))
-    recs = resolve.lookup(recs, facility_counts(facilities), {"key": F.upper(F.col("facility_code"))},
-                          "facility_id")
-    recs = resolve.lookup(recs, regimen_counts(regimens), {"key": F.upper(F.col("regimen_code"))},
-                          "regimen_id")
-    amb = (F.col("facility_id_matches") > 1) | (F.col("regimen_id_matches") > 1)
-    return recs.withColumn("reason", F.coalesce(F.col("reason"), F.when(amb, F.lit("ambiguous_key"))))
+    s = prep.sheets("patients")
+    rows = lookups.facility(good_name(s.marked).withColumn("facility_code", clean_text("code", "code"))
+                            .withColumn("facility_code", rules.fit("facility_code", "code")))
+    axis = lookups.regimen(s.axis.withColumn("label", rules.fit("label", "regimen")).withColumn("regimen_code", F.col("label")))
+    recs = unpivot.unpivot_patient_matrix(rows, axis, s.values, extra=PERIOD + found("facility_id"), header_extra=found("regimen_id"))
+    recs = recs.withColumns({"conv": rules.measure("value_text"), "facility_code": rules.fit("facility_code", "code"),
+                             "period_month": rules.fit("period_month", "month")})
+    recs = recs.withColumn("total", F.col("conv.value")).withColumn("reason", first_reason([
+        (too_long(F.col("facility_code"), "code"), "too_long"),
+        (too_long(F.col("regimen_code"), "regimen"), "too_long"),
+        (~F.col("conv.ok"), "bad_value"),
+        (too_long(F.col("period_month"), "month"), "too_long"),
+    ]))
+    return match_reason(recs, ["facility_id", "regimen_id"], rules)
 
 
 PATIENT_COLS = ["total", "period_year", "period_month", "facility_id", "regimen_id"]
 PATIENT_KEYS = ["period_year", "period_month", "facility_id", "regimen_id"]
 
 
-def resolve_drug_records(prep: Prepared, layout: str, facilities: DataFrame,
-                         drug_list: DataFrame) -> DataFrame:
-    recs = drug_records(prep, layout)
-    conv = coerce_measure(F.col("value_text"))
-    recs = (recs.withColumn("total", conv.getField("value"))
-            .withColumn("reason", first_reason([
-                (too_long(F.col("facility_code"), "code"), "too_long"),
-                (too_long(F.col("drug"), "drug"), "too_long"),
-                (too_long(F.col("pack_size"), "pack"), "too_long"),
-                (too_long(F.col("period_month"), "month"), "too_long"),
-                (~conv.getField("ok"), "bad_value"),
-            ])))
-    recs = resolve.lookup(recs, facility_counts(facilities), {"key": F.upper(F.col("facility_code"))},
-                          "facility_id")
-    recs = resolve.lookup(recs, drug_counts(drug_list),
-                          {"name": F.upper(F.col("drug")), "pack": F.upper(F.col("pack_size"))},
-                          "drug_id")
-    amb = (F.col("facility_id_matches") > 1) | (F.col("drug_id_matches") > 1)
-    return recs.withColumn("reason", F.coalesce(F.col("reason"), F.when(amb, F.lit("ambiguous_key"))))
+def resolve_drug_records(prep: Prepared, layout: str, lookups: Lookups, rules: Rules = Rules()) -> DataFrame:
+    """Consumption or stock records converted, checked and resolved, with `reason`
+    set on rejects."""
+    s = prep.sheets(layout)
+    rows = lookups.facility(good_name(s.marked).withColumn("facility_code", clean_text("code", "code"))
+                            .withColumn("facility_code", rules.fit("facility_code", "code")))
+    axis = s.axis.withColumns({"label": rules.fit("label", "drug"), "pack_size": rules.fit("pack_size", "pack")})
+    recs = unpivot.unpivot_drug_matrix(rows, lookups.drug(axis.withColumn("drug", F.col("label"))), s.values,
+                                       extra=PERIOD + found("facility_id"), header_extra=found("drug_id"))
+    recs = recs.withColumns({"conv": rules.measure("value_text"), "facility_code": rules.fit("facility_code", "code"),
+                             "period_month": rules.fit("period_month", "month")})
+    recs = recs.withColumn("total", F.col("conv.value")).withColumn("reason", first_reason([
+        (too_long(F.col("facility_code"), "code"), "too_long"),
+        (too_long(F.col("drug"), "drug"), "too_long"),
+        (too_long(F.col("pack_size"), "pack"), "too_long"),
+        (too_long(F.col("period_month"), "month"), "too_long"),
+        (~F.col("conv.ok"), "bad_value"),
+    ]))
+    return match_reason(recs, ["facility_id", "drug_id"], rules)
 
 
 DRUG_COLS = ["total", "period_year", "period_month", "facility_id", "drug_id"]
@@ -313,16 +374,22 @@ NATIONAL_COLS = ["issue_total", "soh_total", "supplier_total", "received_total",
 NATIONAL_KEYS = ["period_year", "period_month", "drug_id"]
 
 
-def resolve_national(prep: Prepared, drug_list: DataFrame) -> DataFrame:
-    recs = block_records(prep)
-    convs = {m: coerce_measure(F.col(f"{m}_text")) for m in unpivot.BLOCK_MEASURES}
-    for m, name in zip(unpivot.BLOCK_MEASURES, ("issue_total", "soh_total", "supplier_total",
-                                                "received_total")):
-        recs = recs.withColumn(name, convs[m].getField("value"))
-    bad_measure = None
+def resolve_national(prep: Prepared, lookups: Lookups, rules: Rules = Rules()) -> DataFrame:
+    """Stock Status records: the year comes from the file name, the month from the
+    block's header."""
+    s = prep.sheets("national")
+    cleaned = good_name(s.marked).withColumns({"key_drug": clean_text("drug", "label"), "key_pack": clean_text("pack_size", "label")})
+    keyed = cleaned.withColumns({"key_drug": rules.fit("key_drug", "drug"), "key_pack": rules.fit("key_pack", "pack")})
+    rows = resolve.lookup(keyed, lookups.drugs, {"name": F.upper("key_drug"), "pack": F.upper("key_pack")}, "drug_id")
+    recs = (unpivot.unpivot_stock_blocks(rows, s.axis, s.values, extra=["period_year", "bad_name", *found("drug_id")])
+            .withColumnRenamed("month", "period_month"))
+    recs = recs.withColumns({"drug": rules.fit("drug", "drug"), "pack_size": rules.fit("pack_size", "pack"),
+                             "period_month": rules.fit("period_month", "month"),
+                             **{f"{m}_conv": rules.measure(f"{m}_text") for m in unpivot.BLOCK_MEASURES}})
+    recs = recs.withColumns({f"{m}_total": F.col(f"{m}_conv.value") for m in unpivot.BLOCK_MEASURES})
+    bad_measure = F.lit(False)
     for m in unpivot.BLOCK_MEASURES:
-        c = ~convs[m].getField("ok")
-        bad_measure = c if bad_measure is None else bad_measure | c
+        bad_measure = bad_measure | ~F.col(f"{m}_conv.ok")
     recs = recs.withColumn("reason", first_reason([
         (F.col("short"), "short_block"),
         (too_long(F.col("drug"), "drug"), "too_long"),
@@ -330,8 +397,38 @@ def resolve_national(prep: Prepared, drug_list: DataFrame) -> DataFrame:
         (too_long(F.col("period_month"), "month"), "too_long"),
         (bad_measure, "bad_value"),
     ]))
-    recs = resolve.lookup(recs, drug_counts(drug_list),
-                          {"name": F.upper(F.col("drug")), "pack": F.upper(F.col("pack_size"))},
-                          "drug_id")
-    return recs.withColumn("reason", F.coalesce(
-        F.col("reason"), F.when(F.col("drug_id_matches") > 1, F.lit("ambiguous_key"))))
+    return match_reason(recs, ["drug_id"], rules)
+
+
+# Per fact target: warehouse columns, natural key, and the arguments of a reject.
+FACTS = {
+    "patient": (PATIENT_COLS, PATIENT_KEYS, ["facility_code", "regimen_code", "value_text", "period_month", "period_year"]),
+    "consumption": (DRUG_COLS, DRUG_KEYS, ["facility_code", "drug", "pack_size", "period_year", "period_month", "value_text"]),
+    "stock": (DRUG_COLS, DRUG_KEYS, ["facility_code", "drug", "pack_size", "period_year", "period_month", "value_text"]),
+    "national": (NATIONAL_COLS, NATIONAL_KEYS, ["drug", "pack_size", "period_year", "period_month",
+                                                *[f"{m}_text" for m in unpivot.BLOCK_MEASURES]]),
+}
+
+
+def load_facts(recs: DataFrame, target: str, existing: DataFrame | None) -> LoadResult:
+    """Append the good records of a target whose key it doesn't hold yet."""
+    cols, keys, args = FACTS[target]
+    good = recs.where(F.col("reason").isNull())
+    bad = recs.where(F.col("reason").isNotNull())
+    appended = append_rows(good, keys, existing, cols)
+    return LoadResult(rows=appended.select(*cols), rejects=to_rejects(bad, target, [F.col(a) for a in args], F.col("col")),
+                      records=good, appended=appended)
+
+
+def records_of_rejects(rejects: DataFrame, target: str, lookups: Lookups, rules: Rules) -> DataFrame:
+    """Rejected records of a target, made from their arguments and resolved anew."""
+    _, _, args = FACTS[target]
+    recs = rejects.where(F.col("target") == target).select(*ORDER, "sheet", *[F.col("args")[i].alias(a) for i, a in enumerate(args)])
+    recs = recs.withColumns({"period_year": F.col("period_year").cast("int"), "reason": F.lit(None).cast("string")})
+    if target == "national":
+        recs = recs.withColumns({f"{m}_total": rules.measure(f"{m}_text")["value"] for m in unpivot.BLOCK_MEASURES})
+        return match_reason(lookups.drug(recs), ["drug_id"], rules)
+    recs = lookups.facility(recs.withColumn("total", rules.measure("value_text")["value"]))
+    if target == "patient":
+        return match_reason(lookups.regimen(recs), ["facility_id", "regimen_id"], rules)
+    return match_reason(lookups.drug(recs), ["facility_id", "drug_id"], rules)

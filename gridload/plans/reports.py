@@ -259,3 +259,53 @@ def consumption_forecast(consumption: DataFrame, window_months: int = 3) -> Data
                          F.col("n_recent").cast("int").alias("n_months_used"),
                          F.col("n_history").cast("bigint").alias("n_history"))
 
+
+
+def resupply_orders(stock: DataFrame, consumption: DataFrame, national: DataFrame, months: int = 3) -> DataFrame:
+    """What every facility needs of each drug to hold `months` months of stock, and
+    its share of the national stock.
+
+    Usage is the mean of the monthly consumption in the stock's month and the two
+    before it; months without reports don't count. If all needs for a drug and month
+    exceed the national stock, it is shared in proportion, rounded down; without a
+    national report the share is NULL. All steps are exact."""
+    def monthly(df: DataFrame, out: str) -> DataFrame:
+        return (df.withColumn("month", month_index("period_year", "period_month"))
+                .dropna(subset=["month", "facility_id", "drug_id", "total"])
+                .groupBy("facility_id", "drug_id", "month").agg(F.sum("total").alias(out)))
+
+    later = F.explode(F.array(*[F.col("month") + i for i in range(3)]))
+    used = (monthly(consumption, "used").withColumn("month", later).groupBy("facility_id", "drug_id", "month")
+            .agg(F.sum("used").alias("used"), F.count("*").alias("n")))
+    short = F.lit(months) * F.col("used") - F.col("n") * F.col("soh")  # n times what is needed
+    orders = (monthly(stock, "soh").join(used, ["facility_id", "drug_id", "month"])
+              .withColumn("short", F.greatest(short, F.lit(0)))
+              .withColumn("needed", F.expr("(short + n - 1) div n")))
+    asked = orders.groupBy("drug_id", "month").agg(F.sum("needed").alias("asked"))
+    available = (national.select("drug_id", month_index("period_year", "period_month").alias("month"),
+                                 F.greatest("soh_total", F.lit(0)).cast("decimal(19,0)").alias("available"))
+                 .dropna())
+    share = F.expr("case when asked <= available then needed else cast(needed as decimal(19,0)) * available div asked end")
+    return (orders.join(asked.join(available, ["drug_id", "month"], "left"), ["drug_id", "month"])
+            .select("facility_id", "drug_id", F.expr("cast(month div 12 as int)").alias("period_year"),
+                    month_name(F.col("month") % 12 + 1).alias("period_month"), "soh", "needed",
+                    F.when(F.col("available").isNotNull(), share).alias("allocated")))
+
+
+def facility_history(rows: DataFrame) -> DataFrame:
+    """Versions of each facility's reported name and county, with the months they
+    held. `rows` are list-sheet rows with their upload and period.
+
+    The last report for a month counts. Months without a report don't end a version,
+    and a name that comes back starts a new one."""
+    known = (rows.withColumn("month", month_number("period_month"))
+             .where(F.col("month").isNotNull() & F.col("period_year").between(1, 9999))
+             .withColumn("from_month", F.make_date("period_year", "month", F.lit(1)))
+             .withColumn("county", F.when(F.col("county") != "", F.col("county"))))
+    monthly = (known.groupBy(F.col("code").alias("mflcode"), "from_month")
+               .agg(F.max(F.struct("modified", "file", "row", F.struct("name", "county").alias("version"))).alias("last"))
+               .select("mflcode", "from_month", "last.version"))
+    months = Window.partitionBy("mflcode").orderBy("from_month")
+    return (monthly.withColumn("before", F.lag("version").over(months))
+            .where(F.col("before").isNull() | (F.col("version") != F.col("before")))
+            .select("mflcode", "from_month", F.lead("from_month").over(months).alias("to_month"), "version.*"))

@@ -9,15 +9,17 @@ the cell table, uploads and ledger) from one directory holding
 batch replaces its own partial output and never duplicates rows. A batch
 counts as committed once its row in `<root>/batches` exists; that row is
 written last. Readers of a table see the warehouse's starting rows plus the
-rows of committed batches only.
+rows of committed batches only. A batch may also take back parts of earlier
+batches, which readers then no longer see; nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -83,11 +85,25 @@ class Warehouse:
         return self.table("upload_ledger")
 
 
+def of_years(facts: DataFrame, years: Sequence[int] | None) -> DataFrame:
+    return facts if years is None else facts.where(F.col("period_year").isin(*years))
+
+
 _BATCH = StructField("batch_id", StringType(), True)
 _COMMITS = StructType([StructField("batch_id", StringType(), True),
                        StructField("committed_at", schemas.TimestampType(), True)])
 
 
+_TAKEN_BACK = StructType([StructField(c, StringType(), True) for c in ("table", "of_batch", "part", "batch_id")])
+
+
+def part_of(schema: StructType) -> Column:
+    """The part of a batch that a row belongs to: its period, or its reject reason."""
+    if "period_year" in schema.names:
+        return F.to_json(F.struct("period_year", "period_month"))
+    return F.coalesce("reason", F.lit("")) if "reason" in schema.names else F.lit("")
+
+
 class Store:
     """Append-only sink with per-batch, idempotent writes (see module doc)."""
 
@@ -131,22 +147,34 @@ class Store:
         row = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
         row.write.mode("overwrite").parquet(f"{self.root}/batches/batch_id={batch_id}")
 
-    def committed_rows(self, table: str, schema: StructType) -> DataFrame:
-        """The rows every committed batch wrote to `table` (no starting rows)."""
-        full = StructType(list(schema.fields) + [_BATCH])
-        written = read_parquet_or_empty(self.spark, self.table_path(table), full)
-        done = self.committed().select("batch_id")
-        return written.join(done, "batch_id", "left_semi").select(*[f.name for f in schema.fields])
+    def take_back(self, parts: DataFrame, batch_id: str) -> None:
+        """Withdraw parts of earlier batches once this batch is committed. `parts`
+        has a table name, a batch (`of_batch`) and a part as `part_of` names it."""
+        parts.select("table", "of_batch", "part").write.mode("overwrite").parquet(f"{self.root}/taken_back/batch_id={batch_id}")
 
-    def read(self, table: str, schema: StructType, exclude: str | None = None) -> DataFrame:
-        """Starting rows plus the rows of every committed batch (but `exclude`)."""
-        full = StructType(list(schema.fields) + [_BATCH])
-        written = read_parquet_or_empty(self.spark, self.table_path(table), full)
+    def visible(self, table: str, schema: StructType, exclude: str | None = None, years: Sequence[int] | None = None) -> DataFrame:
+        """What committed batches (but `exclude`) wrote to a table and no committed
+        batch took back, with the column batch_id."""
+        written = read_parquet_or_empty(self.spark, self.table_path(table), StructType(list(schema.fields) + [_BATCH]))
         done = self.committed().select("batch_id")
         if exclude is not None:
             done = done.where(F.col("batch_id") != exclude)
-        written = written.join(done, "batch_id", "left_semi").drop("batch_id")
-        cols = [f.name for f in schema.fields]
+        if years is not None:
+            written = of_years(written, years)
+            if "folder_period_year" in written.columns:
+                written = written.where(F.col("folder_period_year").cast("int").isin(*years))
+        back = read_parquet_or_empty(self.spark, f"{self.root}/taken_back", _TAKEN_BACK)
+        back = back.join(done, "batch_id", "left_semi").where(F.col("table") == table).select("of_batch", F.col("part").alias("taken"))
+        return (written.select(*[f.name for f in schema.fields], "batch_id").join(done, "batch_id", "left_semi")
+                .join(back, (F.col("batch_id") == F.col("of_batch")) & (part_of(schema) == F.col("taken")), "left_anti"))
+
+    def committed_rows(self, table: str, schema: StructType) -> DataFrame:
+        """The visible rows of a table without its starting rows."""
+        return self.visible(table, schema).drop("batch_id")
+
+    def read(self, table: str, schema: StructType, exclude: str | None = None, years: Sequence[int] | None = None) -> DataFrame:
+        """Starting rows plus the visible rows of every batch (but `exclude`)."""
+        written = self.visible(table, schema, exclude, years).drop("batch_id")
         if self.seed is not None and table in schemas.TABLES:
-            return self.seed.table(table).select(*cols).unionByName(written.select(*cols))
-        return written.select(*cols)
+            return of_years(self.seed.table(table), years).select(*written.columns).unionByName(written)
+        return written

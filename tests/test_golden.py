@@ -77,7 +77,7 @@ def test_resume_replaces_partial_output(spark):
 
     def stop(name):
         if name == "stock":
-            rows = first.stock_load.rows
+            rows = first.load("stock").rows
             store.write(rows.unionByName(rows), "stock_facts", "b1", ("period_year", "period_month"))
             raise Stop()
 
@@ -108,6 +108,6 @@ def test_same_loads_from_workbook_bytes(spark):
     broken = decoded.where(F.col("file") == "broken-Jan_2017.xlsx").collect()
     assert len(broken) == 1 and broken[0]["kind"] == "unreadable" and broken[0]["text"]
     batch = Batch(spark, wh, cells=decoded)
-    assert _rows(batch.consumption_load.rows, schemas.CONSUMPTION) == EXPECTED["consumption"]
+    assert _rows(batch.load("consumption").rows, schemas.CONSUMPTION) == EXPECTED["consumption"]
     ledger = {r["file"]: (r["ok"], r["n_sheets"], r["n_rejects"]) for r in batch.ledger.collect()}
     assert ledger == {FILE: (False, 5, 3), "broken-Jan_2017.xlsx": (False, 0, 1)}

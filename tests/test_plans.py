@@ -13,7 +13,7 @@ def _plan(df) -> str:
 def test_consumption_plan(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     b = jobs._batch(spark, folder)
-    plan = _plan(b.consumption_load.rows)
+    plan = _plan(b.load("consumption").rows)
     assert "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
