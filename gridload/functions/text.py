@@ -177,9 +177,10 @@ def leading_measure(text: Column | str) -> Column:
     t = F.ltrim(_col(text), F.lit(WHITE_SPACE))
     start = F.coalesce(F.regexp_extract(t, "^(?:" + NUMBER_PATTERN.strip("^$") + ")", 0), F.lit(""))
     end = F.when(start.startswith("-"), F.lit(INT_MIN)).otherwise(F.lit(INT_MAX))
-    tiny = start.rlike("[eE]-") & _rounded(start).isNull()
-    value = F.coalesce(F.least(F.greatest(_rounded(start), F.lit(INT_MIN)), F.lit(INT_MAX)), end)
-    return F.struct(F.when((start == "") | tiny, 0).otherwise(value).cast("int").alias("value"), F.lit(True).alias("ok"))
+    rounded = _rounded(start)
+    value = (F.when((start == "") | (start.rlike("[eE]-") & rounded.isNull()), 0).when(rounded.isNull(), end)
+             .otherwise(F.least(F.greatest(rounded, F.lit(INT_MIN)), F.lit(INT_MAX))))
+    return F.struct(value.cast("int").alias("value"), F.lit(True).alias("ok"))
 
 
 def drug_label(name: Column | str, abbreviation: Column | str,

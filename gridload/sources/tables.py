@@ -157,8 +157,8 @@ class Store:
         batch took back, with the column batch_id."""
         written = read_parquet_or_empty(self.spark, self.table_path(table), StructType(list(schema.fields) + [_BATCH]))
         done = self.committed().select("batch_id")
-        if exclude is not None:
-            done = done.where(F.col("batch_id") != exclude)
+        if exclude is not None:  # its files may be replaced while this is read
+            written, done = (df.where(F.col("batch_id") != exclude) for df in (written, done))
         if years is not None:
             written = of_years(written, years)
             if "folder_period_year" in written.columns:

@@ -64,7 +64,7 @@ def run_stock_stream(spark: SparkSession, uploads: DataFrame, warehouse: Warehou
         store.write(decode_workbook_cells(batch), "report_cells", name)
         state = latest(stock_records(spark, warehouse, store.batch_rows("report_cells", name, schemas.CELLS)))
         if epoch % MERGE_EVERY == MERGE_EVERY - 1:
-            before = store.visible("current_stock", STATE)
+            before = store.visible("current_stock", STATE, exclude=name)
             state = latest(state.unionByName(before.drop("batch_id")))
             store.take_back(before.select(F.lit("current_stock").alias("table"), F.col("batch_id").alias("of_batch"), part_of(STATE).alias("part")).distinct(), name)
         store.write(state, "current_stock", name)
