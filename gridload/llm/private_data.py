@@ -63,6 +63,9 @@ NAMES = [k.name for k in VALUES]
 # Weight, in texts, of the assumption that a word tells nothing about a value.
 SMOOTHING = 0.25
 
+# Size of the table that tells which texts may be repeated.
+REPEAT_BITS = 1 << 22
+
 # A word of letters, perhaps with closing punctuation after it.
 WORD = r"(?<![^\x20\x09-\x0D])\p{L}[\p{L}'-]*+(?=[.,;:!?)]*+(?:[\x20\x09-\x0D]|$))"
 
@@ -87,16 +90,38 @@ def _holders(found: DataFrame) -> DataFrame:
 
     words = F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), _word)
     return (
-        found.where(F.col("text").rlike("[0-9@]"))
-        .select(_key(F.col("text")).alias("key"), F.array_distinct(F.concat(*(identified(k) for k in NAMES))).alias("values"), F.array_distinct(words).alias("words"))
-        .where(F.size("values") > 0)
+        found.select(_key(F.col("text")).alias("key"), F.array_distinct(F.concat(*(identified(k) for k in NAMES))).alias("values"), F.array_distinct(words).alias("words"))
         .dropDuplicates(["key"])
     )
 
 
+def _groups(holders: DataFrame) -> DataFrame:
+    """The groups of values that each text holds. Values that occur in exactly the
+    same texts are disclosed by the same words, so they are one group, named by
+    their number of texts and two checksums of them."""
+    found = holders.select("key", F.explode("values").alias("value"))
+    texts = [F.count("*").alias("with_value"), F.bit_xor("key.hash").alias("hashes"), F.sum("key.crc").alias("crcs")]
+    named = checkpointed(found.groupBy("value").agg(*texts)).select("value", F.struct("with_value", "hashes", "crcs").alias("values"))
+    return found.join(named, "value").select("key", "values").distinct()
+
+
 def _pairs(holders: DataFrame) -> DataFrame:
-    """Every value with every word of each text that holds it."""
-    return holders.select("key", "words", F.explode("values").alias("value")).select("key", "value", F.explode("words").alias("word"))
+    """Every group of values with every word of each text that holds it."""
+    return holders.select("key", "words").join(_groups(holders), "key").select("key", "values", F.explode("words").alias("word"))
+
+
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Every text once. Only texts whose key may occur again are moved: those whose
+    bit is set in a table of fixed size. With very many repeated texts it lets
+    others through, which changes nothing but the work."""
+    bit = F.pmod(F.xxhash64("text"), F.lit(REPEAT_BITS))
+    repeated = texts.groupBy(_key(F.col("text")).alias("key")).count().where("count > 1").select(F.pmod("key.hash", F.lit(REPEAT_BITS)).alias("bit"))
+    table = repeated.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    placed = texts.select("text", F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).cast("int").alias("at"))
+    byte = F.conv(F.hex(F.expr("substring(bits, at div 8 + 1, 1)")), 16, 10).cast("int")
+    again = F.coalesce(F.expr("shiftright(byte, at % 8) & 1") == 1, F.lit(False))
+    marked = placed.join(F.broadcast(checkpointed(table)), "bucket", "left").withColumn("byte", byte)
+    return marked.where(~again).select("text").unionByName(marked.where(again).select("text").distinct())
 
 
 def _marked(text: Column, terms: Column) -> Column:
@@ -114,37 +139,39 @@ def _marked(text: Column, terms: Column) -> Column:
     return F.when(terms.isNull(), none).otherwise(F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"]))
 
 
-def disclosing_words(texts: DataFrame, holders: DataFrame, threshold: float, smoothing: float) -> DataFrame:
-    """Pairs of value and word in which the word discloses the value."""
-    pairs = _pairs(holders).groupBy("value", "word").agg(F.count("*").alias("both"))
-    values = holders.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
+def disclosing_words(texts: DataFrame, pairs: DataFrame, threshold: float, smoothing: float) -> DataFrame:
+    """Pairs of value group and word in which the word discloses the values."""
     pieces = F.array_distinct(F.split(F.lower("text"), r"[.,;:!?)]*+[\x20\x09-\x0D]++|[.,;:!?)]++$"))
-    distinct = texts.select("text").distinct()
-    words = distinct.select(F.explode(pieces).alias("word")).select(F.xxhash64("word").alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    words = (
+        _distinct_texts(texts).select(F.explode(pieces).alias("word")).select(F.xxhash64("word").alias("word"))
+        .groupBy("word").agg(F.count("*").alias("with_word"))
+    )
     total = texts.select(_key(F.col("text")).alias("key")).distinct().agg(F.count("*").alias("total"))
-    share = F.col("with_value") / F.col("total")
+    share = F.col("values.with_value") / F.col("total")
     given = (F.col("both") + smoothing * share) / (F.col("with_word") + smoothing)
     return (
-        pairs.join(values, "value")
+        pairs.groupBy("values", "word").agg(F.count("*").alias("both"))
         .join(words, "word")
         .crossJoin(F.broadcast(total))
         .where((share < 1) & (F.log(given / share) >= -F.log(share) * threshold))
-        .select("value", "word")
+        .select("values", "word")
     )
 
 
-def find_private_data(documents: DataFrame, threshold: float = 0.9, smoothing: float = SMOOTHING) -> DataFrame:
+def find_private_data(documents: DataFrame, threshold: float = 0.9, smoothing: float = SMOOTHING, whole: bool = True) -> DataFrame:
     """One row per document with its text and its spans: email, ip, card, phone
-    and term, the words that disclose one of its values."""
+    and term, the words that disclose one of its values. Unless `whole`, the text
+    is NULL where there are no spans."""
     texts = _texts(documents)
-    found = with_spans(texts, "text", VALUES)
-    holders = checkpointed(_holders(found))
+    holds = F.greatest(*(F.size(k) for k in NAMES)) > 0
+    found = checkpointed(with_spans(texts, "text", VALUES).withColumn("text", F.when(holds | F.lit(whole), F.col("text"))))
+    holders = checkpointed(_holders(found.where(holds)))
+    pairs = checkpointed(_pairs(holders))
     terms = (
-        _pairs(holders).join(disclosing_words(texts, holders, threshold, smoothing), ["value", "word"])
+        pairs.join(checkpointed(disclosing_words(texts, pairs, threshold, smoothing)), ["values", "word"])
         .groupBy("key").agg(F.collect_set("word").alias("terms"))
     )
     # Only texts with values can have terms; the others needn't be moved for the join.
-    holds = F.greatest(*(F.size(k) for k in NAMES)) > 0
     joined = found.where(holds).withColumn("key", _key(F.col("text"))).join(terms, "key", "left")
     marked = joined.withColumn("term", _marked(F.col("text"), F.col("terms"))).drop("key", "terms")
     return marked.unionByName(found.where(~holds).withColumn("term", F.array().cast(SPAN)))
@@ -161,7 +188,7 @@ def private_data_report(documents: DataFrame) -> DataFrame:
     """Counts of each kind of value per document, a digest of their spans and
     all spans as text, ordered by kind and start."""
     base = F.concat(*(written(F.col(k), k) for k in NAMES))
-    return find_private_data(documents).select(
+    return find_private_data(documents, whole=False).select(
         "doc_id",
         *(F.size(k).cast("long").alias(f"n_{k}") for k in NAMES),
         F.sha2(F.array_join(base, ","), 256).alias("base_sha256"),
