@@ -133,7 +133,8 @@ def report_upload_delay(cells: DataFrame) -> DataFrame:
 
 def missing_monthly_reports(cells: DataFrame) -> DataFrame:
     """Calendar months between a unit's first and last report with no report.
-    The months of one unit span a bounded calendar range."""
+    The months of one unit span a bounded calendar range. Names with a
+    year outside 1 to 9999 are taken for mistakes and left out."""
     p = _calendar_uploads(cells).where(F.col("period_year").between(1, 9999)).select(
         F.get(F.split(base_name("file"), "-"), 0).alias("unit"),
         (F.col("period_year") * 12 + F.col("mnum") - 1).alias("midx")).distinct()

@@ -52,10 +52,9 @@ def key_counts(dim: DataFrame, keys: dict[str, Column], id_col: str = "id") -> D
 def lookup(records: DataFrame, counts: DataFrame, on: dict[str, Column], out: str) -> DataFrame:
     """Left-join records to a `key_counts` table.
 
-    The dimension side has one row per key. Spark broadcasts it when its size
-    (estimated from the files, then measured at run time by adaptive
-    execution) is under the broadcast threshold, and shuffles both sides
-    otherwise; adaptive execution also splits a hot key on the record side.
+    The dimension side has one row per key. Spark broadcasts it when its measured
+    size allows and shuffles both sides otherwise. Loads look names up once per sheet
+    row and header column, before records are made of them, so no key is very hot.
 
     `on` maps each key column of `counts` to the record-side expression. Adds
     `<out>_matches` (0 when unmatched or the record's key is NULL) and `<out>`,

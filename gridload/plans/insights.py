@@ -54,7 +54,7 @@ def resolve_drug_labels(pairs: DataFrame, drug_counts: DataFrame) -> DataFrame:
     distinct = pairs.select("drug", "pack_size").distinct()
     side = drug_counts.select(F.col("name").alias("__n"), F.col("pack").alias("__p"), "n_ids", "min_id")
     cond = (F.upper("drug") == F.col("__n")) & (F.upper("pack_size") == F.col("__p"))
-    return (distinct.join(F.broadcast(side), cond, "left")
+    return (distinct.join(side, cond, "left")
             .select("drug", "pack_size",
                     F.coalesce("n_ids", F.lit(0)).cast("bigint").alias("matches"),
                     F.when(F.col("n_ids") == 1, F.col("min_id")).alias("drug_id")))
@@ -80,7 +80,7 @@ def suggest_drug_matches(unmatched: DataFrame, drug_list: DataFrame) -> DataFram
     cand = drug_list.select(F.col("id").alias("cand_id"), F.col("name").alias("cand_name"),
                             F.upper("pack_size").alias("cand_pack"))
     pairs = unmatched.select("drug", "pack_size")
-    scored = (pairs.join(F.broadcast(cand), pairs["pack_size"] == cand["cand_pack"], "left")
+    scored = (pairs.join(cand, pairs["pack_size"] == cand["cand_pack"], "left")
               .withColumn("distance", F.when(F.col("cand_id").isNotNull(),
                                              F.levenshtein("drug", F.upper("cand_name")))))
     best = (scored.groupBy("drug", "pack_size")

@@ -125,7 +125,7 @@ def reporting_completeness(consumption: DataFrame, facilities: DataFrame,
                  .join(fc, "facility_id", "inner")
                  .groupBy("county_id", "period_year", "period_month")
                  .agg(F.countDistinct("facility_id").alias("n_reporting")))
-    grid_ = per_county.crossJoin(F.broadcast(periods))
+    grid_ = per_county.crossJoin(periods)
     return (grid_.join(reporting, ["county_id", "period_year", "period_month"], "left")
             .select("county_id", "period_year", "period_month", "n_facilities",
                     F.coalesce("n_reporting", F.lit(0)).cast("bigint").alias("n_reporting"))
