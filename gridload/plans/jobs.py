@@ -604,6 +604,20 @@ def resupply_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.resupply_orders(b.load("stock").rows, _consumption_after(b), b.load("national").rows)
 
 
+def redistribute_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _batch(spark, tables_dir)
+    return reports.redistribute_stock(b.load("stock").rows, _consumption_after(b), b.facilities_after, b.dim("subcounties"))
+
+
+def trace_stock_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _batch(spark, tables_dir)
+    return reports.trace_stock_losses(b.load("national").rows, b.load("stock").rows, _consumption_after(b))
+
+
+def nowcast_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.nowcast_consumption(_consumption_records(_batch(spark, tables_dir)))
+
+
 def facility_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.facility_history(loads.checked_facility_rows(_prep(spark, tables_dir)).where("reason is null"))
 
@@ -621,6 +635,11 @@ def decode_workbook_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode(Warehouse(spark, tables_dir).uploads())
 
 
+def decode_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from gridload.sources.xlsx_writer import decode_roundtrip as roundtrip
+    return roundtrip(Warehouse(spark, tables_dir).uploads())
+
+
 def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     from gridload.plans.uploads import ingest_uploads as run
     wh = Warehouse(spark, tables_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gridload.functions.text import month_name, month_number
+from gridload.functions.text import month_name, month_number, utc_date
 
 
 def cap_month(c: Column | str) -> Column:
@@ -261,37 +261,143 @@ def consumption_forecast(consumption: DataFrame, window_months: int = 3) -> Data
 
 
 
-def resupply_orders(stock: DataFrame, consumption: DataFrame, national: DataFrame, months: int = 3) -> DataFrame:
-    """What every facility needs of each drug to hold `months` months of stock, and
-    its share of the national stock.
+def _monthly_totals(df: DataFrame, out: str) -> DataFrame:
+    """Totals per facility, drug and month index; rows with a NULL part don't count."""
+    return (df.withColumn("month", month_index("period_year", "period_month"))
+            .dropna(subset=["month", "facility_id", "drug_id", "total"])
+            .groupBy("facility_id", "drug_id", "month").agg(F.sum("total").alias(out)))
 
-    Usage is the mean of the monthly consumption in the stock's month and the two
-    before it; months without reports don't count. If all needs for a drug and month
-    exceed the national stock, it is shared in proportion, rounded down; without a
-    national report the share is NULL. All steps are exact."""
-    def monthly(df: DataFrame, out: str) -> DataFrame:
-        return (df.withColumn("month", month_index("period_year", "period_month"))
-                .dropna(subset=["month", "facility_id", "drug_id", "total"])
-                .groupBy("facility_id", "drug_id", "month").agg(F.sum("total").alias(out)))
 
+def _calendar(month: str = "month") -> list[Column]:
+    """period_year and period_month of a month index."""
+    return [F.expr(f"cast({month} div 12 as int)").alias("period_year"), month_name(F.col(month) % 12 + 1).alias("period_month")]
+
+
+def stock_cover(stock: DataFrame, consumption: DataFrame, months: int = 3) -> DataFrame:
+    """Stock on hand per facility, drug and month with what is `needed` to hold
+    `months` months of usage, and the `surplus` beyond it.
+
+    Usage is the mean of the monthly consumption in the stock's month and the two
+    before it; months without reports don't count. All steps are exact."""
     later = F.explode(F.array(*[F.col("month") + i for i in range(3)]))
-    used = (monthly(consumption, "used").withColumn("month", later).groupBy("facility_id", "drug_id", "month")
+    used = (_monthly_totals(consumption, "used").withColumn("month", later).groupBy("facility_id", "drug_id", "month")
             .agg(F.sum("used").alias("used"), F.count("*").alias("n")))
     short = F.lit(months) * F.col("used") - F.col("n") * F.col("soh")  # n times what is needed
-    orders = (monthly(stock, "soh").join(used, ["facility_id", "drug_id", "month"])
-              .withColumn("short", F.greatest(short, F.lit(0)))
-              .withColumn("needed", F.expr("(short + n - 1) div n")))
+    return (_monthly_totals(stock, "soh").join(used, ["facility_id", "drug_id", "month"]).withColumn("short", short)
+            .select("facility_id", "drug_id", "month", "soh", F.expr("(greatest(short, 0) + n - 1) div n").alias("needed"),
+                    F.expr("greatest(-short, 0) div n").alias("surplus")))
+
+
+def resupply_orders(stock: DataFrame, consumption: DataFrame, national: DataFrame, months: int = 3) -> DataFrame:
+    """What every facility needs of each drug to hold `months` months of stock, and
+    its share of the national stock.
+
+    If all needs for a drug and month exceed the national stock, it is shared in
+    proportion, rounded down; without a national report the share is NULL. All steps
+    are exact."""
+    orders = stock_cover(stock, consumption, months)
     asked = orders.groupBy("drug_id", "month").agg(F.sum("needed").alias("asked"))
     available = (national.select("drug_id", month_index("period_year", "period_month").alias("month"),
                                  F.greatest("soh_total", F.lit(0)).cast("decimal(19,0)").alias("available"))
                  .dropna())
     share = F.expr("case when asked <= available then needed else cast(needed as decimal(19,0)) * available div asked end")
     return (orders.join(asked.join(available, ["drug_id", "month"], "left"), ["drug_id", "month"])
-            .select("facility_id", "drug_id", F.expr("cast(month div 12 as int)").alias("period_year"),
-                    month_name(F.col("month") % 12 + 1).alias("period_month"), "soh", "needed",
+            .select("facility_id", "drug_id", *_calendar(), "soh", "needed",
                     F.when(F.col("available").isNotNull(), share).alias("allocated")))
 
 
+def redistribute_stock(stock: DataFrame, consumption: DataFrame, facilities: DataFrame, subcounties: DataFrame,
+                       months: int = 3) -> DataFrame:
+    """Transfers of surplus stock to facilities of the same county that run short.
+
+    In each county, drug and month the surplus units lie end to end in order of the
+    giving facilities, the needed units likewise, and units at the same place meet.
+    So facilities meet where a stretch of one overlaps one of the other: the ends of
+    all stretches, in order, cut the line into pieces with one giver and one taker
+    each, and no facilities are paired to find them."""
+    group = ["county_id", "drug_id", "month"]
+    places = (facilities.select(F.col("id").alias("facility_id"), "subcounty_id")
+              .join(subcounties.select(F.col("id").alias("subcounty_id"), "county_id"), "subcounty_id")
+              .where("county_id is not null").groupBy("facility_id").agg(F.min("county_id").alias("county_id")))
+    cover = stock_cover(stock, consumption, months).join(places, "facility_id")
+    up_to_here = Window.partitionBy(*group).orderBy("facility_id")
+    ends = (cover.select(*group, "facility_id", "surplus", "needed", F.sum("surplus").over(up_to_here).alias("given"),
+                         F.sum("needed").over(up_to_here).alias("taken"))
+            .where("surplus > 0 or needed > 0")
+            .groupBy(*group, F.when(F.col("surplus") > 0, F.col("given")).otherwise(F.col("taken")).alias("end"))
+            .agg(F.max(F.when(F.col("surplus") > 0, F.col("facility_id"))).alias("giver"),
+                 F.max(F.when(F.col("needed") > 0, F.col("facility_id"))).alias("taker")))
+    in_order = Window.partitionBy(*group).orderBy("end")
+    onwards = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return (ends.select(*group, (F.col("end") - F.lag("end", 1, 0).over(in_order)).alias("quantity"),
+                        F.first("giver", ignorenulls=True).over(onwards).alias("from_facility_id"),
+                        F.first("taker", ignorenulls=True).over(onwards).alias("to_facility_id"))
+            .where("from_facility_id is not null and to_facility_id is not null")
+            .select("county_id", "drug_id", *_calendar(), "from_facility_id", "to_facility_id", "quantity"))
+
+
+def trace_stock_losses(national: DataFrame, stock: DataFrame, consumption: DataFrame) -> DataFrame:
+    """What goes missing of each drug in the national store, and on the way to the
+    facilities, month by month.
+
+    The store's loss is what its own figures for a month and the one before leave
+    unexplained. What arrived is worked out from facilities with stock for both
+    months and consumption in this one; without such a facility it is NULL."""
+    def with_next(df: DataFrame, keys: list[str], now: dict[str, str], then: dict[str, str]) -> DataFrame:
+        """Each row as figures of its month, and as figures of the month after."""
+        names = [*now, *then]
+        rows = [df.select(*keys, (F.col("month") + shift).alias("month"), *[F.expr(own.get(n, "cast(null as bigint)")).alias(n) for n in names])
+                for shift, own in ((0, now), (1, then))]
+        return rows[0].unionByName(rows[1])
+
+    store = (national.withColumn("month", month_index("period_year", "period_month"))
+             .dropna(subset=["month", "drug_id", "soh_total", "received_total", "issue_total"]))
+    measures = {"closing": "cast(soh_total as bigint)", "received": "cast(received_total as bigint)", "issued": "cast(issue_total as bigint)"}
+    store = (with_next(store, ["drug_id"], measures, {"opening": "cast(soh_total as bigint)"}).groupBy("drug_id", "month")
+             .agg(*[F.sum(n).alias(n) for n in ("opening", *measures)]).dropna())
+    held = with_next(_monthly_totals(stock, "soh"), ["facility_id", "drug_id"], {"closing": "soh"}, {"opening": "soh"})
+    used = _monthly_totals(consumption, "used")
+    arrived = (held.unionByName(used, allowMissingColumns=True).groupBy("facility_id", "drug_id", "month")
+               .agg(*[F.sum(n).alias(n) for n in ("opening", "closing", "used")]).dropna()
+               .groupBy("drug_id", "month")
+               .agg(F.count("*").alias("n_facilities"), F.sum(F.expr("closing - opening + used")).alias("arrived")))
+    return (store.join(arrived, ["drug_id", "month"], "left")
+            .select("drug_id", *_calendar(), "opening", "received", "issued", "closing",
+                    F.expr("opening + received - issued - closing").alias("store_loss"),
+                    F.coalesce("n_facilities", F.lit(0)).cast("bigint").alias("n_facilities"), "arrived",
+                    (F.col("issued") - F.col("arrived")).alias("transit_loss")))
+
+
+def nowcast_consumption(records: DataFrame) -> DataFrame:
+    """Final consumption of each drug and month, estimated from what was known so
+    many months after it. `records` are consumption records with their uploads.
+
+    Months that are old enough tell by how much known figures grow from one delay to
+    the next; the growth still to come is applied to every month. The first figure
+    for a facility, drug and month counts."""
+    at = utc_date("modified")
+    key = ["facility_id", "drug_id", "month"]
+    first = (records.withColumn("month", month_index("period_year", "period_month")).dropna(subset=[*key, "total"])
+             .groupBy(*key).agg(F.min(F.struct("modified", "file", "row", "col", "total")).alias("first"))
+             .select("drug_id", "month", "first.total", "first.modified")
+             .withColumn("arrived", F.year(at) * 12 + F.month(at) - 1))
+    known = first.groupBy("drug_id", "month", F.greatest(F.col("arrived") - F.col("month"), F.lit(0)).alias("delay")).agg(F.sum("total").alias("total"))
+    span = first.agg(F.max("arrived").alias("now"), F.max(F.greatest(F.col("arrived") - F.col("month"), F.lit(0))).alias("longest"))  # one row
+    delays = F.explode(F.sequence(F.lit(0), F.least(F.greatest(F.col("now") - F.col("month"), F.lit(0)), F.col("longest"))))
+    every = known.select("drug_id", "month").distinct().crossJoin(span).select("drug_id", "month", delays.alias("delay"), F.lit(0).cast("bigint").alias("total"))
+    by_delay = Window.partitionBy("drug_id", "month").orderBy("delay")
+    known = (known.unionByName(every).groupBy("drug_id", "month", "delay").agg(F.sum("total").alias("total"))
+             .select("drug_id", "month", "delay", F.sum("total").over(by_delay).alias("known"))
+             .withColumn("later", F.lead("known").over(by_delay)))
+    growth = (known.where("later is not null").groupBy("delay").agg(F.sum("later").alias("later"), F.sum("known").alias("known"))
+              .select("delay", F.when(F.col("known") == 0, 1.0).otherwise(F.col("later") / F.col("known")).alias("growth")))
+    # One row for each month of delay.
+    to_come = growth.select("delay", F.product("growth").over(Window.orderBy(F.col("delay").desc())).alias("to_come"))
+    return (known.join(to_come, "delay", "left")
+            .select("drug_id", *_calendar(), F.col("delay").cast("int").alias("delay"), "known",
+                    (F.col("known") * F.coalesce("to_come", F.lit(1.0))).alias("estimate")))
+
+
 def facility_history(rows: DataFrame) -> DataFrame:
     """Versions of each facility's reported name and county, with the months they
     held. `rows` are list-sheet rows with their upload and period.
