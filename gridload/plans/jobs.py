@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gridload import schemas
 from gridload.functions.text import PROFILES, clean_text, coerce_measure
-from gridload.operators import grid, quality, resolve, unpivot
+from gridload.operators import grid, inference, quality, resolve, unpivot
 from gridload.plans import corrections, insights, loads, reports
 from gridload.plans.batch import FACT_PARTITIONS, TARGET_TABLES, Batch, appended_summary
-from gridload.sources.tables import Store, Warehouse, new_store_root
+from gridload.sources.tables import Store, Warehouse, checkpointed, new_store_root
 
 BATCH = "batch-1"
 
@@ -98,20 +98,23 @@ def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_cell_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failing cell rows; they are written to a quarantine table and only the
-    valid rows are written for the loads to read."""
-    cells = _cells(spark, tables_dir)
-    checked = quality.validate_cells(cells).checkpoint(eager=True)
-    root = new_store_root(spark, "validate")
-    store = Store(spark, root)
+    """Failing cell rows, written to a quarantine table. The valid rows alone are
+    loaded, as a batch of the same store."""
+    wh = Warehouse(spark, tables_dir)
+    store = Store(spark, new_store_root(spark, "validate"), seed=wh)
+    checked = checkpointed(quality.validate_cells(wh.cells()))
     bad = checked.where(F.col("rule").isNotNull())
     store.write(bad, "cell_quarantine", BATCH)
-    store.write(checked.where(F.col("rule").isNull()).drop("rule"), "report_cells", BATCH)
-    store.commit(BATCH)
+    Batch(spark, wh, cells=checked.where(F.col("rule").isNull()).drop("rule"), store=store, batch_id=BATCH).run()
     return (store.batch_rows("cell_quarantine", BATCH, bad.schema)
             .select("file", "modified", "sheet", "row", "col", "kind", "text", "rule"))
 
 
+def infer_layouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = _batch(spark, tables_dir)
+    return inference.infer_layouts(b.cells, b.dim("facilities"), b.dim("counties"), b.dim("regimens"), b.drug_list)
+
+
 def repeated_cell_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.repeated_cell_rows(_cells(spark, tables_dir))
 
