@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridload.functions.text import base_name, coerce_measure, file_period, month_number
 from gridload.layouts import DEFAULT_LAYOUTS, Layout
 from gridload.operators.grid import BLOCK, CELL_KINDS, MANIFEST_KINDS, SHEET, block_of, per_block, routed_sheets
+from gridload.sources.tables import checkpointed
 
 CELL_COLS = ["file", "modified", "sheet", "row", "col", "kind", "text", "max_row", "max_col"]
 POSITION = ["file", "modified", "sheet", "row", "col"]
@@ -105,8 +106,14 @@ def parse_file_period(cells: DataFrame) -> DataFrame:
         p.getField("period_year").alias("period_year"), p.getField("bad").alias("bad"))
 
 
+def _periods(cells: DataFrame) -> DataFrame:
+    """The periods of `parse_file_period`, read back from a table. Conditions on
+    them would otherwise move to the cells and parse each cell's file name."""
+    return checkpointed(parse_file_period(cells))
+
+
 def bad_file_names(cells: DataFrame) -> DataFrame:
-    p = parse_file_period(cells)
+    p = _periods(cells)
     problem = (F.when(F.col("bad"), F.lit("bad_file_name"))
                .when(F.length("period_month") > 3, F.lit("month_too_long")))
     return p.select("file", "modified", problem.alias("problem")).where(F.col("problem").isNotNull())
@@ -114,7 +121,7 @@ def bad_file_names(cells: DataFrame) -> DataFrame:
 
 def _calendar_uploads(cells: DataFrame) -> DataFrame:
     """Uploads whose name gives a period with a month Jan..Dec."""
-    p = parse_file_period(cells)
+    p = _periods(cells)
     return (p.where(~F.col("bad") & month_number("period_month").isNotNull())
             .withColumn("mnum", month_number("period_month")))
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from gridload import schemas
-from gridload.operators.quality import validate_cells
+from gridload.operators.quality import bad_file_names, missing_monthly_reports, validate_cells
 
 AT = dt.datetime(2020, 1, 1)
 
@@ -21,3 +21,12 @@ def test_first_rule_that_a_row_breaks(spark):
     rows = [(f"f{i}" if row[0] is None else "f", AT, *row) for i, (row, _) in enumerate(cases)]
     got = validate_cells(spark.createDataFrame(rows, schemas.CELLS)).collect()
     assert sorted(map(str, [(tuple(r)[2:9], r.rule) for r in got])) == sorted(map(str, cases))
+
+
+def test_file_names_are_parsed_per_upload_not_per_cell(spark):
+    rows = [(f"U1-{m}_2018.xlsx", AT, "s", r, 1, "number", "1", 99, 9) for m in ("Jan", "apr", "Foo") for r in range(1, 50)]
+    cells = spark.createDataFrame(rows, schemas.CELLS)
+    missing = missing_monthly_reports(cells)
+    assert {tuple(r) for r in missing.collect()} == {("U1", 2018, "Feb"), ("U1", 2018, "Mar")}
+    for df in (missing, bad_file_names(cells)):
+        assert "RLIKE" not in df._jdf.queryExecution().optimizedPlan().toString()
