@@ -3,7 +3,7 @@
 import datetime as dt
 
 from gridload import schemas
-from gridload.operators.quality import bad_file_names, missing_monthly_reports, validate_cells
+from gridload.operators.quality import bad_file_names, missing_monthly_reports, report_upload_delay, validate_cells
 
 AT = dt.datetime(2020, 1, 1)
 
@@ -26,7 +26,8 @@ def test_first_rule_that_a_row_breaks(spark):
 def test_file_names_are_parsed_per_upload_not_per_cell(spark):
     rows = [(f"U1-{m}_2018.xlsx", AT, "s", r, 1, "number", "1", 99, 9) for m in ("Jan", "apr", "Foo") for r in range(1, 50)]
     cells = spark.createDataFrame(rows, schemas.CELLS)
-    missing = missing_monthly_reports(cells)
+    late, missing = report_upload_delay(cells), missing_monthly_reports(cells)
+    assert {(r.period_month, r.days_late) for r in late.collect()} == {("Jan", 699), ("Apr", 610)}
     assert {tuple(r) for r in missing.collect()} == {("U1", 2018, "Feb"), ("U1", 2018, "Mar")}
-    for df in (missing, bad_file_names(cells)):
+    for df in (late, missing, bad_file_names(cells)):
         assert "RLIKE" not in df._jdf.queryExecution().optimizedPlan().toString()
