@@ -7,12 +7,14 @@ and extents, and finding late, missing or re-submitted reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridload.functions.text import base_name, coerce_measure, file_period, month_number
 from gridload.layouts import DEFAULT_LAYOUTS, Layout
-from gridload.operators.grid import BLOCK, CELL_KINDS, MANIFEST_KINDS, SHEET, block_of, per_block, routed_sheets
+from gridload.operators.grid import BLOCK, CELL_KINDS, MANIFEST_KINDS, SHEET, UPLOAD, block_of, per_block, routed_sheets
 from gridload.sources.tables import checkpointed
 
 CELL_COLS = ["file", "modified", "sheet", "row", "col", "kind", "text", "max_row", "max_col"]
@@ -36,21 +38,32 @@ def cell_rule(df: DataFrame) -> DataFrame:
     return df.withColumn("rule", rule)
 
 
+def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Equality of columns that may be NULL on both sides."""
+    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
+
+
+def conflicting_positions(cells: DataFrame) -> DataFrame:
+    """Positions that hold rows differing in any column; identical copies don't.
+
+    Only an upload that holds a position twice can have one. Such uploads show in the
+    number of rows per column and 64 sheet rows, each row being a bit, so that the
+    cells themselves are grouped for these uploads only."""
+    spots = (cells.groupBy(*SHEET, "col", F.shiftright("row", 6).alias("rows"))
+             .agg(F.count(F.lit(1)).alias("n"), F.expr("bit_count(bit_or(shiftleft(1L, row & 63)))").alias("n_places")))
+    repeated = checkpointed(spots.where(F.col("n") > F.coalesce("n_places", F.lit(0))).select(*UPLOAD).distinct())
+    return checkpointed(cells.join(repeated, _same(cells, repeated, UPLOAD), "left_semi")
+                        .groupBy(*POSITION).agg(F.count_distinct(F.struct(*CELL_COLS)).alias("n_variants"))
+                        .where(F.col("n_variants") > 1))
+
+
 def validate_cells(cells: DataFrame) -> DataFrame:
     """Every cell row with the first rule it breaks (NULL when valid).
 
-    A position holding rows that differ in any column is a conflict; identical
-    copies are not. Positions are grouped once (a small aggregate per cell
-    position) and joined back null-safely."""
-    variants = (cells.groupBy(*POSITION)
-                .agg(F.count_distinct(F.struct(*CELL_COLS)).alias("n_variants")))
-    v = variants.select(*[F.col(c).alias(f"__{c}") for c in POSITION], "n_variants")
-    cond = None
-    for c in POSITION:
-        e = F.col(c).eqNullSafe(F.col(f"__{c}"))
-        cond = e if cond is None else cond & e
-    joined = cells.join(v, cond, "left").drop(*[f"__{c}" for c in POSITION])
-    return cell_rule(joined).drop("n_variants")
+    The conflicts, few in a sound table, are joined to the cells null-safely."""
+    conflicts = conflicting_positions(cells)
+    joined = cells.join(conflicts, _same(cells, conflicts, POSITION), "left")
+    return cell_rule(joined.select(*[cells[c] for c in cells.columns], "n_variants")).drop("n_variants")
 
 
 def validate_cell_rows(cells: DataFrame) -> DataFrame:

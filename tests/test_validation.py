@@ -31,3 +31,14 @@ def test_file_names_are_parsed_per_upload_not_per_cell(spark):
     assert {tuple(r) for r in missing.collect()} == {("U1", 2018, "Feb"), ("U1", 2018, "Mar")}
     for df in (late, missing, bad_file_names(cells)):
         assert "RLIKE" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_conflicts_are_found_without_moving_the_cells(spark):
+    # Made-up uploads: one delivered twice with one cell changed, one sound.
+    once = [("f", AT, "s", r, c, "string", "a", 99, 9) for r in (1, 64, 65) for c in (1, 2)]
+    again = [(*row[:6], "b" if row[3:5] == (64, 2) else row[6], *row[7:]) for row in once]
+    sound = [("g", AT, "s", 64, 2, "string", t, 99, 9) for t in "aa"]
+    checked = validate_cells(spark.createDataFrame(once + again + sound, schemas.CELLS))
+    assert sorted((r.file, r.row, r.col, r.text) for r in checked.where("rule = 'conflict'").collect()) == [("f", 64, 2, "a"), ("f", 64, 2, "b")]
+    assert checked.count() == 14
+    assert "Aggregate" not in checked._jdf.queryExecution().optimizedPlan().toString()
