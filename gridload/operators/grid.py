@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gridload.functions.text import clean_text, drop_apostrophes, trim_ws
 from gridload.layouts import DEFAULT_LAYOUTS, KEY_FIELDS, Layout
+from gridload.sources.tables import checkpointed
 
 MANIFEST_KINDS = ("sheet", "file", "unreadable")
 CELL_KINDS = ("number", "string", "bool", "date", "error")
@@ -88,19 +89,27 @@ def sheet_extents(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUT
             .agg(F.max("max_row").alias("max_row"), F.max("max_col").alias("max_col")))
 
 
-def routed_sheets(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
-    """Sheet extents with their layout's parameters (the layout table has one
-    row per layout, so it is broadcast)."""
-    params = layout_table(cells.sparkSession, layouts)
-    return sheet_extents(cells, layouts).join(F.broadcast(params), "sheet", "inner")
+def on_routed_sheets(cells: DataFrame, routed: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+    """Cells of routed sheets with their sheet's extent and its layout's parameters.
+
+    `routed` is a written table of `route_target_sheets`. Its size is known before the
+    join, so Spark can send it to the cells and need not move them. The layout table
+    has one row per layout and is always sent."""
+    names = [lay.sheet for lay in layouts]
+    extents = per_block(routed.where(F.col("sheet").isin(names)).drop("layout"))
+    return (cells.where(F.col("sheet").isin(names)).drop("max_row", "max_col")
+            .withColumn("block", block_of("row"))
+            .join(extents, BLOCK, "inner")
+            .join(F.broadcast(layout_table(cells.sparkSession, layouts)), "sheet", "inner"))
 
 
-def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS,
+                 routed: DataFrame | None = None) -> DataFrame:
     """Cells of routed sheets that fall in a key, data or header region, tagged
     with their layout, region and (for key cells) field name. Not de-duplicated.
 
-    Regions are relative to the extent on the sheet's manifest row."""
-    names = [lay.sheet for lay in layouts]
+    Regions are relative to the extent on the sheet's manifest row. `routed` is a
+    written table of the routed sheets; without it one is made."""
     row, col = F.col("row"), F.col("col")
     data_row = (row >= F.col("first_row")) & (row <= F.col("max_row") - F.col("skip_last_rows"))
     value_col = (F.col("first_col").isNotNull() & (col >= F.col("first_col"))
@@ -110,12 +119,10 @@ def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS
     region = (F.when(data_row & key_col, F.lit("key"))
               .when(data_row & value_col, F.lit("data"))
               .when(header_row & value_col, F.lit("header")))
-    return (cells
-            .where(F.col("sheet").isin(names) & ~F.col("kind").isin(list(MANIFEST_KINDS))
-                   & (row >= 1) & (col >= 1))
-            .drop("max_row", "max_col")
-            .withColumn("block", block_of("row"))
-            .join(per_block(routed_sheets(cells, layouts)), BLOCK, "inner")
+    figures = cells.where(~F.col("kind").isin(list(MANIFEST_KINDS)) & (row >= 1) & (col >= 1))
+    if routed is None:
+        routed = checkpointed(route_target_sheets(cells, layouts))
+    return (on_routed_sheets(figures, routed, layouts)
             .withColumn("region", region)
             .where(F.col("region").isNotNull())
             .withColumn("field", F.when(F.col("region") == "key", F.try_element_at(F.col("key_cols"), col)))

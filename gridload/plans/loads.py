@@ -26,6 +26,7 @@ from gridload.functions.text import clean_text, coerce_measure, file_period, lea
 from gridload.layouts import DEFAULT_LAYOUTS, Layout
 from gridload.operators import grid, resolve, unpivot
 from gridload.schemas import REJECTS
+from gridload.sources.tables import checkpointed
 
 # Maximum text lengths of the warehouse columns the arguments are stored in.
 MAX_LEN = {"code": 20, "name": 150, "county": 30, "regimen": 6, "month": 3,
@@ -76,7 +77,7 @@ class Prepared:
 
     def sheets(self, *kinds: str) -> Sheets:
         """Only cells of these kinds of sheet are read."""
-        region = grid.region_cells(self.cells, tuple(lay for lay in self.layouts if lay.name in kinds))
+        region = grid.region_cells(self.cells, tuple(lay for lay in self.layouts if lay.name in kinds), self.routed)
         return Sheets(marked=with_period(grid.marked_rows(grid.rows_of_region(region)), self.uploads),
                       axis=grid.axis_of_region(region), values=grid.cell_values(region))
 
@@ -110,8 +111,9 @@ def with_period(df: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def prepare(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS,
             keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> Prepared:
-    """`keep` materializes what several loads read."""
-    return Prepared(cells=cells, layouts=layouts, routed=keep(grid.route_target_sheets(cells, layouts)),
+    """`keep` materializes what several loads read. The routed sheets always are, as
+    they are joined to the cells (see `grid.on_routed_sheets`)."""
+    return Prepared(cells=cells, layouts=layouts, routed=checkpointed(grid.route_target_sheets(cells, layouts)),
                     uploads=keep(upload_periods(cells)))
 
 
