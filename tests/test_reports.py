@@ -87,3 +87,9 @@ def test_one_huge_sheet_spreads_over_tasks(spark, shuffled_joins):
     for df, n in ((region, 5 * 7991 + 6), (records, 3 * 7991)):
         sizes = [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == n and max(sizes) < n / 2
+
+
+def test_extents_are_known_before_they_meet_the_cells(spark):
+    region = grid.region_cells(cells_df(spark, cell_rows("no period", MODIFIED, SHEETS)))
+    assert "Aggregate" not in region._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.region for r in region.select("region").distinct().collect()} == {"key", "data", "header"}
