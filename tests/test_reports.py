@@ -93,3 +93,18 @@ def test_extents_are_known_before_they_meet_the_cells(spark):
     region = grid.region_cells(cells_df(spark, cell_rows("no period", MODIFIED, SHEETS)))
     assert "Aggregate" not in region._jdf.queryExecution().optimizedPlan().toString()
     assert {r.region for r in region.select("region").distinct().collect()} == {"key", "data", "header"}
+
+
+def test_records_are_made_where_their_cells_lie(spark):
+    head = [("f-Jan_2019.xlsx", "Facility Cons by ARV Medicine", r, c, "string", f"{r}-{c}", 12, 71) for r in (7, 8) for c in range(4, 71)]
+    keys = [("f-Jan_2019.xlsx", "Facility Cons by ARV Medicine", r, c, "string", "x", 12, 71) for r in (9, 10, 11) for c in (1, 3)]
+    figures = [("f-Jan_2019.xlsx", "Facility Cons by ARV Medicine", r, c, "number", str(r * c), 12, 71) for r in (9, 10) for c in range(4, 71, 3)]
+    sheet = [("f-Jan_2019.xlsx", "Facility Cons by ARV Medicine", 0, 0, "sheet", None, 12, 71)]
+    cells = spark.createDataFrame(sheet + head + keys + figures * 2, "file string, sheet string, row int, col int, kind string, text string, max_row int, max_col int")
+    region = grid.region_cells(cells.withColumn("modified", F.timestamp_seconds(F.lit(0))))
+    records = unpivot.unpivot_drug_matrix(grid.rows_of_region(region), grid.axis_of_region(region), grid.cell_values(region))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate explode(hdr") < plan.index("Exchange hashpartitioning")
+    given = {(r, c): text for _, _, r, c, _, text, _, _ in figures}
+    assert sorted((r.row, r.col, r.drug, r.value_text) for r in records.collect()) == [
+        (r, c, f"7-{c}", given.get((r, c))) for r in (9, 10, 11) for c in range(4, 71)]
