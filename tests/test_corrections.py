@@ -112,3 +112,17 @@ def test_current_stock_is_the_same_in_any_order(spark, folder, monkeypatch, orde
         stock.run_stock_stream(spark, stream_upload_table(spark, folder, max_files_per_trigger=1), wh, store, f"{folder}/progress")
     got = [(r.mflcode, r.drug_id, r.period_year, r.period_month, r.soh) for r in stock.current_stock(store).collect()]
     assert got == [("F200", 1, 2017, "Feb", 5)]
+
+
+def test_stored_rows_are_read_where_they_lie(spark, folder):
+    store = Store(spark, f"{folder}/store")
+    for name in ("b1", "b2"):
+        store.write(spark.createDataFrame([(1, 2017, "Jan", 1, 1), (2, 2017, "Feb", 1, 1)], schemas.CONSUMPTION), "consumption_facts", name)
+        store.commit(name)
+    for taken in (0, 1):
+        rows = store.read("consumption_facts", schemas.CONSUMPTION)
+        assert "hashpartitioning(batch_id" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 4 - taken
+        back = [("consumption_facts", "b1", '{"period_year":2017,"period_month":"Jan"}')]
+        store.take_back(spark.createDataFrame(back, "table string, of_batch string, part string"), "b3")
+        store.commit("b3")
