@@ -154,12 +154,14 @@ def rows_of_region(region: DataFrame) -> DataFrame:
     Columns: file, modified, sheet, row, layout, max_row, max_col, the raw key
     fields (marker, code, name, county, drug, pack_size), marker_kind and
     has_key. Only key cells (at most three per row) are grouped here; value
-    cells are gathered by strips of a row (`cell_values`), so no long row is ever
-    collected into one value.
+    cells stay apart (`cell_values`), so no long row is ever collected into one
+    value. Cells move to their block first and are grouped there: a task that reads
+    millions of cells would else have to sort them all.
     """
     keys = region.where(F.col("region") == "key")
     fields = [F.max(F.when(F.col("field") == f, F.col("text"))).alias(f) for f in KEY_FIELDS]
-    return (keys.groupBy(*ROW, "block", "layout", "max_row", "max_col")
+    return (keys.select(*ROW, "block", "layout", "max_row", "max_col", "field", "kind", "text").repartition(*BLOCK)
+            .groupBy(*ROW, "block", "layout", "max_row", "max_col")
             .agg(*fields, F.max(F.when(F.col("field") == "marker", F.col("kind"))).alias("marker_kind"))
             .withColumn("has_key", F.lit(True)))
 

@@ -108,3 +108,13 @@ def test_records_are_made_where_their_cells_lie(spark):
     given = {(r, c): text for _, _, r, c, _, text, _, _ in figures}
     assert sorted((r.row, r.col, r.drug, r.value_text) for r in records.collect()) == [
         (r, c, f"7-{c}", given.get((r, c))) for r in (9, 10, 11) for c in range(4, 71)]
+
+
+def below_first_move(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan[plan.index("Exchange hashpartitioning"):]
+
+
+def test_no_task_sorts_the_key_cells_it_reads(spark, shuffled_joins):
+    region = grid.region_cells(cells_df(spark, cell_rows(FILE, MODIFIED, SHEETS)))
+    assert "Aggregate" not in below_first_move(grid.rows_of_region(region))
