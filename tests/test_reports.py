@@ -13,7 +13,7 @@ from gridload import schemas
 from gridload.functions.text import MONTHS, leading_measure
 from gridload.operators import grid, unpivot
 from gridload.operators.quality import check_sheet_totals
-from gridload.plans import reports
+from gridload.plans import loads, reports
 
 
 def test_leading_measures(spark):
@@ -118,3 +118,13 @@ def below_first_move(df):
 def test_no_task_sorts_the_key_cells_it_reads(spark, shuffled_joins):
     region = grid.region_cells(cells_df(spark, cell_rows(FILE, MODIFIED, SHEETS)))
     assert "Aggregate" not in below_first_move(grid.rows_of_region(region))
+
+
+def test_new_records_move_once(spark, shuffled_joins):
+    rows = spark.createDataFrame([(1, 2017, "Jan", 7, 1), (2, 2017, "Jan", 7, 1), (3, 2017, "feb", 7, 1), (4, 2017, "Jan", None, 1), (5, 2017, "Jan", None, 1),
+                                  (6, 2018, "Jan", 7, 1), (7, 2018, "JAN", 7, 1)], schemas.CONSUMPTION)
+    held = spark.createDataFrame([(9, 2017, "Feb", 7, 1), (9, 2017, "Jan", None, 1)], schemas.CONSUMPTION)
+    new = loads.append_rows(rows.selectExpr("*", "'a' file", "timestamp_seconds(0) modified", "total row", "1 col"), loads.DRUG_KEYS, held, loads.DRUG_COLS)
+    moves = below_first_move(new)
+    assert "Aggregate" not in moves and moves.count("Exchange hashpartitioning") == 2
+    assert sorted(r.total for r in new.collect()) == [1, 4, 5, 6, 7]
