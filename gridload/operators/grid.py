@@ -14,6 +14,7 @@ cells only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -94,42 +95,60 @@ def sheet_extents(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUT
             .agg(F.max("max_row").alias("max_row"), F.max("max_col").alias("max_col")))
 
 
-def on_routed_sheets(cells: DataFrame, routed: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
-    """Cells of routed sheets with their sheet's extent and its layout's parameters.
+def with_layout(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+    """Cells of sheets that a layout names, with its parameters. The layout table has
+    one row per layout and is always sent to the cells."""
+    return (cells.where(F.col("sheet").isin([lay.sheet for lay in layouts]))
+            .join(F.broadcast(layout_table(cells.sparkSession, layouts)), "sheet", "inner"))
+
+
+def with_extents(cells: DataFrame, routed: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+    """Cells of routed sheets with their sheet's extent. Cells have their `block`.
 
     `routed` is a written table of `route_target_sheets`. Its size is known before the
-    join, so Spark can send it to the cells and need not move them. The layout table
-    has one row per layout and is always sent."""
-    names = [lay.sheet for lay in layouts]
-    extents = per_block(routed.where(F.col("sheet").isin(names)).drop("layout"))
-    return (cells.where(F.col("sheet").isin(names)).drop("max_row", "max_col")
-            .withColumn("block", block_of("row"))
-            .join(extents, BLOCK, "inner")
-            .join(F.broadcast(layout_table(cells.sparkSession, layouts)), "sheet", "inner"))
+    join, so Spark sends it to the cells while it is small. With very many sheets the
+    cells move instead, so callers first drop those that need no extent."""
+    extents = per_block(routed.where(F.col("sheet").isin([lay.sheet for lay in layouts])).drop("layout"))
+    return cells.drop("max_row", "max_col").join(extents, BLOCK, "inner")
+
+
+REGIONS = ("key", "data", "header")
+
+
+def _placed_cells(cells: DataFrame, layouts: tuple[Layout, ...], regions: Sequence[str]) -> DataFrame:
+    """Cells that lie in one of these regions if their sheet is large enough."""
+    row, col = F.col("row"), F.col("col")
+    data_row, value_col = row >= F.col("first_row"), col >= F.col("first_col")
+    key_col = F.map_contains_key(F.col("key_cols"), col)
+    inside = {"key": data_row & key_col, "data": data_row & value_col & ~key_col,
+              "header": F.array_contains(F.col("header_rows"), row) & value_col}
+    figures = cells.where(~F.col("kind").isin(list(MANIFEST_KINDS)) & (row >= 1) & (col >= 1))
+    return (with_layout(figures, layouts).where(reduce(Column.__or__, [inside[r] for r in regions]))
+            .withColumn("block", block_of("row")))
 
 
 def region_cells(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS,
-                 routed: DataFrame | None = None) -> DataFrame:
+                 routed: DataFrame | None = None, regions: Sequence[str] = REGIONS) -> DataFrame:
     """Cells of routed sheets that fall in a key, data or header region, tagged
     with their layout, region and (for key cells) field name. Not de-duplicated.
 
     Regions are relative to the extent on the sheet's manifest row. `routed` is a
-    written table of the routed sheets; without it one is made."""
+    written table of the routed sheets; without it one is made. Cells of other than
+    the wanted `regions` are dropped before they meet the extents."""
     row, col = F.col("row"), F.col("col")
+    last_col = F.col("max_col") - F.col("skip_last_cols")
     data_row = (row >= F.col("first_row")) & (row <= F.col("max_row") - F.col("skip_last_rows"))
-    value_col = (F.col("first_col").isNotNull() & (col >= F.col("first_col"))
-                 & (col <= F.col("max_col") - F.col("skip_last_cols")))
+    value_col = F.col("first_col").isNotNull() & (col >= F.col("first_col")) & (col <= last_col)
     key_col = F.map_contains_key(F.col("key_cols"), col)
     header_row = F.array_contains(F.col("header_rows"), row)
     region = (F.when(data_row & key_col, F.lit("key"))
               .when(data_row & value_col, F.lit("data"))
               .when(header_row & value_col, F.lit("header")))
-    figures = cells.where(~F.col("kind").isin(list(MANIFEST_KINDS)) & (row >= 1) & (col >= 1))
     if routed is None:
         routed = checkpointed(route_target_sheets(cells, layouts))
-    return (on_routed_sheets(figures, routed, layouts)
-            .withColumn("region", region)
-            .where(F.col("region").isNotNull())
+    return (with_extents(_placed_cells(cells, layouts, regions), routed, layouts)
+            .withColumns({"region": region, "last_col": last_col})
+            .where(F.col("region").isin(list(regions)))
             .withColumn("field", F.when(F.col("region") == "key", F.try_element_at(F.col("key_cols"), col)))
             .drop("first_row", "first_col", "skip_last_cols", "skip_last_rows", "key_cols"))
 
@@ -144,7 +163,7 @@ def data_region(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS)
 
 def sheet_rows(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
     """Sheet rows of a cell table (see `rows_of_region`)."""
-    return rows_of_region(region_cells(cells, layouts))
+    return rows_of_region(region_cells(cells, layouts, regions=["key"]))
 
 
 def rows_of_region(region: DataFrame) -> DataFrame:
@@ -168,8 +187,19 @@ def rows_of_region(region: DataFrame) -> DataFrame:
 def cell_values(region: DataFrame) -> DataFrame:
     """Value cells of data rows: file, modified, sheet, row, block, strip, col,
     value_kind and value_text. Copies of a cell are kept."""
-    return (region.where(F.col("region") == "data")
-            .select(*ROW, "block", strip_of("col").alias("strip"), "col",
+    return _value_columns(region.where(F.col("region") == "data"))
+
+
+def possible_values(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS) -> DataFrame:
+    """`cell_values`, and perhaps cells past the last data row or value column.
+
+    Values meet the data rows and header columns of their sheet later, which drops
+    those. So the bulk of the cells needs no extents and moves once."""
+    return _value_columns(_placed_cells(cells, layouts, ["data"]))
+
+
+def _value_columns(cells: DataFrame) -> DataFrame:
+    return (cells.select(*ROW, "block", strip_of("col").alias("strip"), "col",
                     F.col("kind").alias("value_kind"), F.col("text").alias("value_text")))
 
 
@@ -217,7 +247,7 @@ def header_axis(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS)
     `None`. National: the month header title-cased and trimmed; dropped when
     blank or `None`. Headers are never filled forward.
     """
-    return axis_of_region(region_cells(cells, layouts))
+    return axis_of_region(region_cells(cells, layouts, regions=["header"]))
 
 
 def axis_of_region(region: DataFrame) -> DataFrame:
@@ -227,7 +257,7 @@ def axis_of_region(region: DataFrame) -> DataFrame:
     second = F.try_element_at(F.col("header_rows"), F.lit(2))
     grouped = (hdr
                .withColumn("h", F.when(F.col("row") == first, 1).when(F.col("row") == second, 2))
-               .groupBy(*SHEET, "col", "layout", "max_row", "offsets")
+               .groupBy(*SHEET, "col", "layout", "max_row", "last_col", "offsets")
                .agg(F.min(F.when(F.col("h") == 1, F.col("text"))).alias("h1"),
                     F.min(F.when(F.col("h") == 2, F.col("text"))).alias("h2")))
     lay_col = F.col("layout")
@@ -240,7 +270,7 @@ def axis_of_region(region: DataFrame) -> DataFrame:
                    & ~F.col("label").isin("", "None") & ~F.col("pack_size").isin("", "None"))
             .otherwise(F.col("label").isNotNull() & (F.col("label") != "None")))
     return (grouped
-            .select(*SHEET, "col", "layout", "max_row", "offsets", label.alias("label"), pack.alias("pack_size"))
+            .select(*SHEET, "col", "layout", "max_row", "last_col", "offsets", label.alias("label"), pack.alias("pack_size"))
             .where(F.coalesce(keep, F.lit(False))))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridload.functions.text import base_name, coerce_measure, file_period, month_number
 from gridload.layouts import DEFAULT_LAYOUTS, Layout
-from gridload.operators.grid import CELL_KINDS, MANIFEST_KINDS, SHEET, UPLOAD, on_routed_sheets, route_target_sheets
+from gridload.operators.grid import BLOCK, CELL_KINDS, MANIFEST_KINDS, SHEET, UPLOAD, block_of, route_target_sheets, with_extents, with_layout
 from gridload.sources.tables import checkpointed
 
 CELL_COLS = ["file", "modified", "sheet", "row", "col", "kind", "text", "max_row", "max_col"]
@@ -235,8 +235,8 @@ def check_sheet_totals(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_L
     in_cols = (F.col("col") >= F.col("first_col")) & (F.col("col") < F.col("first_col") + n_cols)
     last_row, last_col = F.col("row") == F.col("max_row"), F.col("col") == F.col("max_col")
     figures = (cells.where(F.col("sheet").isin([lay.sheet for lay in tabs]) & ~F.col("kind").isin(list(MANIFEST_KINDS)))
-               .select(*SHEET, "row", "col", "text").distinct())
-    placed = on_routed_sheets(figures, checkpointed(route_target_sheets(cells, tabs)), tabs)
+               .select(*SHEET, block_of("row").alias("block"), "row", "col", "text").repartition(*BLOCK).distinct())
+    placed = with_layout(with_extents(figures, checkpointed(route_target_sheets(cells, tabs)), tabs), tabs)
     figure, total = coerce_measure("text")["value"], coerce_measure("text", 64)["value"]
     down = F.struct(F.col("max_row").alias("row"), "col", n_rows.alias("covered"))
     across = F.struct("row", F.col("max_col").alias("col"), n_cols.alias("covered"))

@@ -40,7 +40,9 @@ def _pair(rows: DataFrame, axis: DataFrame, layouts: Sequence[str], extra: Seque
 
 def _cells_at(col: Column) -> Column:
     """The cell of a strip in this column; none if it is blank."""
-    return F.filter("cells", lambda cell: cell["col"] == col)
+    place = F.array_position("places", col).cast("int")
+    single = F.slice("cells", F.greatest(place, F.lit(1)), F.least(place, F.lit(1)))
+    return F.when(F.col("one_each"), single).otherwise(F.filter("cells", lambda cell: cell["col"] == col))
 
 
 def _with_cells(strips: DataFrame, values: DataFrame) -> DataFrame:
@@ -60,7 +62,9 @@ def _records(rows: DataFrame, axis: DataFrame, values: DataFrame, layouts: Seque
     last = strip_of(F.greatest("max_col", F.lit(0)))
     strips = (rows.where(F.col("layout").isin(*layouts) & F.col("max_col").isNotNull())
               .withColumn("strip", F.explode(F.sequence(F.lit(0), last))))
-    return (_pair(_with_cells(strips, values), axis, layouts, extra)
+    filled = _with_cells(strips, values).withColumn("places", F.col("cells.col"))
+    filled = filled.withColumn("one_each", F.size("places") == F.size(F.array_distinct("places")))
+    return (_pair(filled, axis, layouts, extra)
             .select("*", F.explode_outer(_cells_at(F.col("col"))).alias("cell"))
             .withColumns({c: F.col(f"cell.{c}") for c in ("value_kind", "value_text")}))
 
@@ -108,16 +112,17 @@ def unpivot_stock_blocks(rows: DataFrame, axis: DataFrame, values: DataFrame,
 
     Columns: file, modified, sheet, row, col, month, drug, pack_size,
     issue_text, soh_text, supplier_text, received_text, short."""
-    blocks = (_pair(rows, axis, ["national"])
+    blocks = (_pair(rows, axis, ["national"], ["last_col"])
               .select("file", "modified", "sheet", "row", "col",
                       F.col("h.label").alias("month"),
                       clean_text("drug", "label").alias("drug"),
                       clean_text("pack_size", "label").alias("pack_size"),
                       ((F.col("col") + F.array_max("h.offsets")) > F.col("max_col")).alias("short"),
-                      F.col("h.offsets").alias("offsets"), *extra))
-    spots = (blocks.select("file", "modified", "sheet", "row", F.col("col").alias("anchor"),
+                      F.col("h.offsets").alias("offsets"), F.col("h.last_col").alias("last_col"), *extra))
+    spots = (blocks.select("file", "modified", "sheet", "row", "last_col", F.col("col").alias("anchor"),
                            F.posexplode(F.transform("offsets", lambda o: F.col("col") + o))
                            .alias("measure", "col"))
+             .where(F.col("col") <= F.col("last_col"))
              .join(values.select(*ROW, "col", "value_text"), [*ROW, "col"], "inner"))
     texts = (spots.groupBy("file", "modified", "sheet", "row", "anchor")
              .agg(*[F.max(F.when(F.col("measure") == i, F.col("value_text"))).alias(f"{name}_text")

@@ -77,9 +77,10 @@ class Prepared:
 
     def sheets(self, *kinds: str) -> Sheets:
         """Only cells of these kinds of sheet are read."""
-        region = grid.region_cells(self.cells, tuple(lay for lay in self.layouts if lay.name in kinds), self.routed)
-        return Sheets(marked=with_period(grid.marked_rows(grid.rows_of_region(region)), self.uploads),
-                      axis=grid.axis_of_region(region), values=grid.cell_values(region))
+        layouts = tuple(lay for lay in self.layouts if lay.name in kinds)
+        keys, headers = (grid.region_cells(self.cells, layouts, self.routed, [r]) for r in ("key", "header"))
+        return Sheets(marked=with_period(grid.marked_rows(grid.rows_of_region(keys)), self.uploads),
+                      axis=grid.axis_of_region(headers), values=grid.possible_values(self.cells, layouts))
 
 
 PERIOD = ["period_month", "period_year", "bad_name"]
@@ -112,7 +113,7 @@ def with_period(df: DataFrame, uploads: DataFrame) -> DataFrame:
 def prepare(cells: DataFrame, layouts: tuple[Layout, ...] = DEFAULT_LAYOUTS,
             keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> Prepared:
     """`keep` materializes what several loads read. The routed sheets always are, as
-    they are joined to the cells (see `grid.on_routed_sheets`)."""
+    they are joined to the cells (see `grid.with_extents`)."""
     return Prepared(cells=cells, layouts=layouts, routed=checkpointed(grid.route_target_sheets(cells, layouts)),
                     uploads=keep(upload_periods(cells)))
 

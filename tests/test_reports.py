@@ -128,3 +128,12 @@ def test_new_records_move_once(spark, shuffled_joins):
     moves = below_first_move(new)
     assert "Aggregate" not in moves and moves.count("Exchange hashpartitioning") == 2
     assert sorted(r.total for r in new.collect()) == [1, 4, 5, 6, 7]
+
+
+def test_value_cells_need_no_extents(spark, shuffled_joins):
+    cells = cells_df(spark, cell_rows(FILE, MODIFIED, SHEETS))
+    sheets = loads.prepare(cells).sheets("patients", "consumption", "stock", "national")
+    assert "Exchange hashpartitioning" not in sheets.values._jdf.queryExecution().executedPlan().toString()
+    region = grid.region_cells(cells)
+    known = grid.cell_values(region).join(sheets.marked, grid.ROW, "left_semi")
+    assert known.count() > 0 and known.exceptAll(sheets.values).isEmpty()
