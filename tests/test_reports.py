@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from workbooks import cell_rows, cells_df
 
 from gridload import schemas
-from gridload.functions.text import MONTHS, leading_measure
+from gridload.functions.text import MONTHS, coerce_measure, leading_measure
 from gridload.operators import grid, unpivot
 from gridload.operators.quality import check_sheet_totals
 from gridload.plans import loads, reports
@@ -137,3 +137,11 @@ def test_value_cells_need_no_extents(spark, shuffled_joins):
     region = grid.region_cells(cells)
     known = grid.cell_values(region).join(sheets.marked, grid.ROW, "left_semi")
     assert known.count() > 0 and known.exceptAll(sheets.values).isEmpty()
+
+
+def test_plain_measures_take_a_short_way(spark):
+    for measure in (coerce_measure, leading_measure):
+        df = spark.range(9).select(F.col("id").cast("string").alias("text")).select(measure("text").alias("m"))
+        parts = df._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
+        assert 0 < max(sizes) < 1000
