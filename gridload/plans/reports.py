@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from gridload.functions.text import month_name, month_number, utc_date
+from gridload.sources.tables import checkpointed
 
 
 def cap_month(c: Column | str) -> Column:
@@ -244,13 +245,16 @@ def consumption_forecast(consumption: DataFrame, window_months: int = 3) -> Data
     one: the mean of the pair's monthly totals within the last `window_months`
     calendar months (months without a report don't count). Pairs without a
     report in that span have no forecast."""
-    m = _monthly(consumption, ["facility_id", "drug_id"], "consumed")
     pair = ["facility_id", "drug_id"]
-    history = m.groupBy(*pair).agg(F.count(F.lit(1)).alias("n_history"))
-    latest = m.agg(F.max("midx").alias("last_idx"))  # one row
-    recent = (m.crossJoin(latest).join(history, pair).where(F.col("midx") > F.col("last_idx") - window_months)
+    totals = (_monthly(consumption.dropna(subset=pair).repartition(*pair), pair, "consumed").groupBy(*pair)
+              .agg(F.count(F.lit(1)).alias("n_history"), F.max("midx").alias("last"), F.collect_list(F.struct("midx", "consumed")).alias("months")))
+    # Both the latest month and the forecasts need these rows: few, while the history is long.
+    totals = checkpointed(totals.withColumn("months", F.filter("months", lambda m: m["midx"] > F.col("last") - window_months)))
+    latest = totals.agg(F.max("last").alias("last_idx"))  # one row
+    recent = (totals.crossJoin(latest).where(F.col("last") > F.col("last_idx") - window_months)
+              .select(*pair, "last_idx", "n_history", F.explode("months").alias("m")).where(F.col("m.midx") > F.col("last_idx") - window_months)
               .groupBy(*pair, "last_idx", "n_history")
-              .agg(F.avg("consumed").alias("forecast"), F.count(F.lit(1)).alias("n_recent")))
+              .agg(F.avg("m.consumed").alias("forecast"), F.count(F.lit(1)).alias("n_recent")))
     nxt = F.col("last_idx") + 1
     return recent.select(*pair,
                          F.floor(nxt / 12).cast("int").alias("period_year"),

@@ -145,3 +145,10 @@ def test_plain_measures_take_a_short_way(spark):
         parts = df._jdf.queryExecution().debug().codegenToSeq()
         sizes = [parts.apply(i)._3().maxMethodCodeSize() for i in range(parts.size())]
         assert 0 < max(sizes) < 1000
+
+
+def test_forecast_reads_the_history_once(spark):
+    rows = [(3, 2020, "Nov", 1, 1), (4, 2020, "Dec", 1, 1), (8, 2021, "jan", 1, 1), (1, 2019, "Jan", 1, 1), (5, 2020, "Oct", 2, 1), (7, 2021, "Jan", None, 1)]
+    out = reports.consumption_forecast(spark.createDataFrame(rows, schemas.CONSUMPTION))
+    assert "ExistingRDD" not in out._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in out.collect()] == [(1, 1, 2021, "Feb", 5.0, 3, 4)]
