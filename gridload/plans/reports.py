@@ -283,11 +283,16 @@ def stock_cover(stock: DataFrame, consumption: DataFrame, months: int = 3) -> Da
 
     Usage is the mean of the monthly consumption in the stock's month and the two
     before it; months without reports don't count. All steps are exact."""
-    later = F.explode(F.array(*[F.col("month") + i for i in range(3)]))
-    used = (_monthly_totals(consumption, "used").withColumn("month", later).groupBy("facility_id", "drug_id", "month")
-            .agg(F.sum("used").alias("used"), F.count("*").alias("n")))
+    rows = (consumption.withColumnRenamed("total", "used").unionByName(stock.withColumnRenamed("total", "soh"), allowMissingColumns=True)
+            .withColumn("month", month_index("period_year", "period_month")).dropna(subset=["month", "facility_id", "drug_id"]))
+    # Rows move once, to their facility and drug, where all months meet.
+    totals = (rows.select("facility_id", "drug_id", "month", "used", "soh").repartition("facility_id", "drug_id")
+              .groupBy("facility_id", "drug_id", "month").agg(F.sum("used").alias("used"), F.sum("soh").alias("soh")))
+    spread = F.array(*[F.struct((F.col("month") + i).alias("month"), "used", F.when(F.lit(i == 0), F.col("soh")).alias("soh")) for i in range(3)])
+    cover = (totals.select("facility_id", "drug_id", F.inline(spread)).groupBy("facility_id", "drug_id", "month")
+             .agg(F.sum("used").alias("used"), F.count("used").alias("n"), F.sum("soh").alias("soh")).where("soh is not null and n > 0"))
     short = F.lit(months) * F.col("used") - F.col("n") * F.col("soh")  # n times what is needed
-    return (_monthly_totals(stock, "soh").join(used, ["facility_id", "drug_id", "month"]).withColumn("short", short)
+    return (cover.withColumn("short", short)
             .select("facility_id", "drug_id", "month", "soh", F.expr("(greatest(short, 0) + n - 1) div n").alias("needed"),
                     F.expr("greatest(-short, 0) div n").alias("surplus")))
 
@@ -299,7 +304,7 @@ def resupply_orders(stock: DataFrame, consumption: DataFrame, national: DataFram
     If all needs for a drug and month exceed the national stock, it is shared in
     proportion, rounded down; without a national report the share is NULL. All steps
     are exact."""
-    orders = stock_cover(stock, consumption, months)
+    orders = checkpointed(stock_cover(stock, consumption, months))  # read twice
     asked = orders.groupBy("drug_id", "month").agg(F.sum("needed").alias("asked"))
     available = (national.select("drug_id", month_index("period_year", "period_month").alias("month"),
                                  F.greatest("soh_total", F.lit(0)).cast("decimal(19,0)").alias("available"))

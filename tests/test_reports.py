@@ -152,3 +152,11 @@ def test_forecast_reads_the_history_once(spark):
     out = reports.consumption_forecast(spark.createDataFrame(rows, schemas.CONSUMPTION))
     assert "ExistingRDD" not in out._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in out.collect()] == [(1, 1, 2021, "Feb", 5.0, 3, 4)]
+
+
+def test_stock_cover_moves_rows_once(spark, shuffled_joins):
+    stock = spark.createDataFrame([(5, 2020, "Feb", 1, 1), (4, 2020, "Jun", 1, 1), (None, 2020, "Mar", 1, 1)], schemas.CONSUMPTION)
+    used = spark.createDataFrame([(2, 2020, "jan", 1, 1), (4, 2020, "Feb", 1, 1), (None, 2020, "Dec", 1, 1)], schemas.CONSUMPTION)
+    cover = reports.stock_cover(stock, used)
+    assert cover._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in cover.collect()] == [(1, 1, 2020 * 12 + 1, 5, 4, 0)]
