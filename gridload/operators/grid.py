@@ -122,8 +122,8 @@ def _placed_cells(cells: DataFrame, layouts: tuple[Layout, ...], regions: Sequen
     key_col = F.map_contains_key(F.col("key_cols"), col)
     inside = {"key": data_row & key_col, "data": data_row & value_col & ~key_col,
               "header": F.array_contains(F.col("header_rows"), row) & value_col}
-    figures = cells.where(~F.col("kind").isin(list(MANIFEST_KINDS)) & (row >= 1) & (col >= 1))
-    return (with_layout(figures, layouts).where(reduce(Column.__or__, [inside[r] for r in regions]))
+    figure = ~F.col("kind").isin(list(MANIFEST_KINDS)) & (row >= 1) & (col >= 1)
+    return (with_layout(cells, layouts).where(figure).where(reduce(Column.__or__, [inside[r] for r in regions]))
             .withColumn("block", block_of("row")))
 
 
